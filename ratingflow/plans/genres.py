@@ -162,3 +162,52 @@ def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.join(counts, "user_id", "inner").select(
         "user_id", "movie_id", "rating", F.col("rated_at").cast("timestamp").alias("rated_at"), "user_ratings"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Films and wanted genres, one row per film and distinct wanted genre.
+GENRE_EXPLODE_SQL = """
+SELECT DISTINCT movie_id, title, g AS genre
+FROM (SELECT movie_id, title, unnest(string_split(genres, '|')) AS g FROM movies)
+WHERE g IN ('Animation', 'Romance', 'Documentary')
+"""
+
+GENRE_COUNTS_SQL = f"""
+SELECT genre, CAST(count(*) AS BIGINT) AS film_count
+FROM ({GENRE_EXPLODE_SQL}) e
+GROUP BY genre
+"""
+
+GENRE_MOVIE_STATS_SQL = f"""
+SELECT e.movie_id, e.title, e.genre, s.avg_rating, s.rating_count
+FROM ({GENRE_EXPLODE_SQL}) e
+JOIN (SELECT movie_id, CAST(count(*) AS BIGINT) AS rating_count, avg(rating) AS avg_rating
+      FROM movie_ratings GROUP BY movie_id) s USING (movie_id)
+"""
+
+
+def _board_sql(where: str, order: str, with_avg: bool) -> str:
+    avg = ", avg_rating" if with_avg else ""
+    return f"""
+SELECT genre, CAST(rn AS INTEGER) AS "rank", movie_id, title, rating_count{avg}
+FROM (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY {order}) AS rn
+      FROM ({GENRE_MOVIE_STATS_SQL}) s WHERE {where}) t
+WHERE rn <= 10
+"""
+
+
+GENRE_MOST_RATED_SQL = _board_sql("TRUE", "rating_count DESC, movie_id", False)
+GENRE_LEAST_RATED_SQL = _board_sql("rating_count >= 10", "rating_count ASC, movie_id", False)
+GENRE_BEST_RATED_SQL = _board_sql(
+    "rating_count >= 10 AND avg_rating IS NOT NULL", "round(avg_rating, 6) DESC, movie_id", True
+)
+GENRE_WORST_RATED_SQL = _board_sql(
+    "rating_count >= 10 AND avg_rating IS NOT NULL", "round(avg_rating, 6) ASC, movie_id", True
+)
+
+USER_RATING_COUNTS_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+       CAST(count(*) OVER (PARTITION BY user_id) AS BIGINT) AS user_ratings
+FROM movie_ratings
+"""

@@ -376,3 +376,11 @@ def sample_reviews_with_replacement(
 def sample_reviews_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` review lines chosen uniformly without replacement."""
     return exact_sample(_reviews(spark, data_dir).select("line_id", "line"), n, seed, ["line_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DISTINCT_LINES_SQL = """
+SELECT min(line_id) AS first_line_id, line, CAST(count(*) AS BIGINT) AS copies
+FROM review_lines GROUP BY line
+"""

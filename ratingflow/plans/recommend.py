@@ -292,3 +292,59 @@ def rec_unrated_candidates(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 def load_als_model(path: str) -> ALSModel:
     return ALSModel.load(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INTERACTIONS_SQL = """
+SELECT DISTINCT user_id, movie_id, rating
+FROM movie_ratings
+WHERE rating IS NOT NULL
+  AND movie_id IN (SELECT movie_id FROM movies
+                   WHERE list_has_any(string_split(genres, '|'), ['Animation', 'Romance', 'Documentary']))
+"""
+
+USER_SIMILARITY_SQL = f"""
+WITH i AS ({INTERACTIONS_SQL}),
+n AS (SELECT user_id, sqrt(sum(rating * rating)) AS norm FROM i GROUP BY user_id),
+d AS (SELECT a.user_id AS u1, b.user_id AS u2, sum(a.rating * b.rating) AS dot
+      FROM i a JOIN i b ON a.movie_id = b.movie_id AND a.user_id <> b.user_id
+      GROUP BY 1, 2)
+SELECT d.u1, d.u2, d.dot / (n1.norm * n2.norm) AS sim
+FROM d JOIN n n1 ON n1.user_id = d.u1 JOIN n n2 ON n2.user_id = d.u2
+"""
+
+TOP_NEIGHBOURS_SQL = f"""
+SELECT u1, CAST(rn AS INTEGER) AS "rank", u2, sim
+FROM (SELECT *, row_number() OVER (PARTITION BY u1 ORDER BY round(sim, 6) DESC, u2) AS rn
+      FROM ({USER_SIMILARITY_SQL}) s) t
+WHERE rn <= 20
+"""
+
+CF_PREDICT_SQL = f"""
+WITH i AS ({INTERACTIONS_SQL}),
+nb AS ({TOP_NEIGHBOURS_SQL}),
+p AS (SELECT q.user_id, q.movie_id, sum(nb.sim * o.rating) / sum(nb.sim) AS prediction
+      FROM (SELECT DISTINCT user_id, movie_id FROM i) q
+      JOIN nb ON nb.u1 = q.user_id
+      JOIN i o ON o.user_id = nb.u2 AND o.movie_id = q.movie_id
+      GROUP BY 1, 2)
+SELECT i.user_id, i.movie_id, i.rating, p.prediction FROM i JOIN p USING (user_id, movie_id)
+"""
+
+CF_RMSE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS predicted_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({INTERACTIONS_SQL}) r) AS request_rows,
+       sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse
+FROM ({CF_PREDICT_SQL}) c
+"""
+
+UNRATED_CANDIDATES_SQL = """
+WITH c AS (SELECT movie_id, count(*) AS n FROM movie_ratings
+           WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id),
+p AS (SELECT movie_id FROM c ORDER BY n DESC, movie_id LIMIT 100),
+u AS (SELECT DISTINCT user_id FROM movie_ratings)
+SELECT u.user_id, p.movie_id
+FROM u CROSS JOIN p
+WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.user_id = u.user_id AND r.movie_id = p.movie_id)
+"""

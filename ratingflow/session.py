@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,9 @@ DEFAULT_CONF = {
 }
 
 
+log = logging.getLogger(__name__)
+
+
 def build_session(master: str = "local[*]", app_name: str = "ratingflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings every job here expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
@@ -37,6 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session: a private local folder is shared by construction.
+        local = tempfile.mkdtemp(prefix="ratingflow-")
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", local)
+        sc.setCheckpointDir(local)
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )

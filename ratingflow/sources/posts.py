@@ -53,9 +53,9 @@ POST_SCHEMA = StructType(
     ]
 )
 
-# Post creation times look like "Mon Mar 02 10:00:00 +0000 2026" (always UTC).
+# Post creation times look like "Mon Mar 02 10:00:00 +0000 2026"; the offset is honoured.
 # Spark parses no day-of-week names, so the leading "Mon " is dropped first.
-CREATED_AT_FORMAT = "MMM dd HH:mm:ss +0000 yyyy"
+CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def parse_created_at(text: Column) -> Column:
