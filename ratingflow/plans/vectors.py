@@ -63,9 +63,10 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vec_col: str, n: int = 5
     unit = vectors.select(
         F.col(id_col).alias("vec_id"),
         F.transform(arr, lambda v: v / norm).alias("unit"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("block"),
     ).where(norm > 0)
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    # Both sides must carry int keys: cogroup hashes the key values as they are typed.
+    others = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>")
     queries = unit.select("vec_id", "unit", F.col("block").alias("qb"), F.explode(others).alias("cb"))
     candidates = unit.select("vec_id", "unit", F.explode(others).alias("qb"), F.col("block").alias("cb"))
     partial = (
