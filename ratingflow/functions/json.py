@@ -30,6 +30,17 @@ def parse_lenient(text: Column, schema: StructType) -> Column:
     return F.from_json(text, with_corrupt_field(schema), LENIENT_OPTIONS)
 
 
+def parse_once(df, text: Column, schema: StructType, alias: str = "p"):
+    """``df`` plus the parsed struct ``alias``, parsed exactly once per row.
+
+    The parse sits inside a one-element ``explode``: Catalyst cannot push a
+    later filter on the parsed fields below a generator, so the filter cannot
+    inline (and so repeat) the JSON parse.
+    """
+    keep = [c for c in df.columns]
+    return df.select(*keep, F.explode(F.array(parse_lenient(text, schema))).alias(alias))
+
+
 def is_object(parsed: Column) -> Column:
     """True when the text parsed as one JSON object (not blank, null, an array or broken)."""
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ratingflow.functions.json import is_object, parse_lenient
+from ratingflow.functions.json import is_object, parse_once
 
 _USER = StructType(
     [
@@ -65,9 +65,8 @@ def parse_created_at(text: Column) -> Column:
 
 def parse_payloads(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Feed rows plus ``p`` (the parsed payload struct) and ``is_object``."""
-    p = parse_lenient(F.col(payload_col), POST_SCHEMA)
-    keep = [c for c in feed.columns if c != payload_col]
-    return feed.select(*keep, p.alias("p")).withColumn("is_object", is_object(F.col("p")))
+    parsed = parse_once(feed, F.col(payload_col), POST_SCHEMA).drop(payload_col)
+    return parsed.withColumn("is_object", is_object(F.col("p")))
 
 
 def post_text(p: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ratingflow.functions.json import is_object, parse_lenient
+from ratingflow.functions.json import is_object, parse_once
 
 CORRECT = "CORRECT"
 MISSING_VALUE = "MISSING_VALUE"
@@ -39,17 +39,29 @@ REVIEW_FIELDS = StructType(
 )
 
 
-def parse_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+# Fields every classification needs; the others are parsed only when asked for.
+_STATUS_FIELDS = ("asin", "overall")
+
+
+def _schema(fields: tuple[str, ...] | None) -> StructType:
+    if fields is None:
+        return REVIEW_FIELDS
+    wanted = set(fields) | set(_STATUS_FIELDS)
+    return StructType([f for f in REVIEW_FIELDS.fields if f.name in wanted])
+
+
+def parse_review_lines(lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] | None = None) -> DataFrame:
     """Classify every line and extract typed fields.
 
     Returns the input columns (minus the raw line) plus ``status, asin,
     reviewer_id, overall, review_text, summary, review_time, is_object``.
     ``is_object`` says whether the line parsed as an object whatever its status,
-    which the text-only jobs need.
+    which the text-only jobs need. ``fields`` limits the JSON fields parsed (the
+    others come back null); ``asin`` and ``overall`` are always parsed.
     """
-    p = parse_lenient(F.col(line_col), REVIEW_FIELDS)
+    schema = _schema(fields)
     obj = is_object(F.col("p"))
-    rating = F.expr("try_cast(p.overall AS DOUBLE)")
+    rating = F.col("p.overall").try_cast("double")
     status = (
         F.when(~obj, F.lit(INVALID_JSON))
         .when(F.col("p.asin").isNull() | F.col("p.overall").isNull(), F.lit(MISSING_VALUE))
@@ -58,21 +70,27 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     keep = [c for c in lines.columns if c != line_col]
     valid = F.col("status") != F.lit(INVALID_JSON)
-    seconds = F.expr("try_cast(p.unixReviewTime AS BIGINT)")
+    names = set(schema.fieldNames())
+
+    def field(name: str):
+        return F.col(f"p.{name}") if name in names else F.lit(None).cast("string")
+
+    seconds = field("unixReviewTime").try_cast("bigint")
     return (
-        lines.select(*keep, p.alias("p"))
+        parse_once(lines, F.col(line_col), schema)
+        .drop(line_col)
         .withColumn("is_object", obj)
         .withColumn("status", status)
         .select(
             *keep,
             "status",
-            F.when(valid, F.col("p.asin")).alias("asin"),
-            F.when(valid, F.col("p.reviewerID")).alias("reviewer_id"),
+            F.when(valid, field("asin")).alias("asin"),
+            F.when(valid, field("reviewerID")).alias("reviewer_id"),
             F.when(F.col("status") == F.lit(CORRECT), rating).alias("overall"),
-            F.when(valid, F.col("p.reviewText")).alias("review_text"),
-            F.when(valid, F.col("p.summary")).alias("summary"),
+            F.when(valid, field("reviewText")).alias("review_text"),
+            F.when(valid, field("summary")).alias("summary"),
             F.when(valid, F.timestamp_seconds(seconds)).alias("review_time"),
-            F.when(F.col("is_object"), F.col("p.reviewText")).alias("object_text"),
+            F.when(F.col("is_object"), field("reviewText")).alias("object_text"),
             "is_object",
         )
     )
@@ -87,7 +105,7 @@ def review_records(lines: DataFrame) -> DataFrame:
 
 def correct_reviews(lines: DataFrame) -> DataFrame:
     """Only ``CORRECT`` lines: ``line_id, source_file, asin, reviewer_id, overall, summary``."""
-    parsed = parse_review_lines(lines)
+    parsed = parse_review_lines(lines, fields=("reviewerID", "summary"))
     cols = [c for c in ("line_id", "source_file") if c in lines.columns]
     return parsed.where(F.col("status") == F.lit(CORRECT)).select(
         *cols, "asin", "reviewer_id", "overall", "summary"
@@ -96,7 +114,7 @@ def correct_reviews(lines: DataFrame) -> DataFrame:
 
 def review_texts(lines: DataFrame) -> DataFrame:
     """``line_id, review_text`` of every line that is a JSON object with a string ``reviewText``."""
-    parsed = parse_review_lines(lines)
+    parsed = parse_review_lines(lines, fields=("reviewText",))
     return parsed.where(F.col("object_text").isNotNull()).select(
         "line_id", F.col("object_text").alias("review_text")
     )
