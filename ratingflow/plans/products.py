@@ -99,12 +99,26 @@ def rating_buckets(correct: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review line with its parse status and typed fields."""
-    parsed = parse_review_lines(_reviews(spark, data_dir))
-    return parsed.select(
-        "line_id", "status", "asin", "reviewer_id", "overall", "review_text", "summary", "review_time"
+def review_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every review line with its parse status and typed fields.
+
+    The records are staged once; lines that are not CORRECT are quarantined
+    with their line id and raw text from the same pass.
+    """
+    out = output_dir or scratch_path(spark, "review_records")
+    lines = _reviews(spark, data_dir)
+    parsed = parse_review_lines(lines.withColumn("raw", F.col("line")))
+    staged = write_table(
+        parsed.select(
+            "line_id", "status", "asin", "reviewer_id", "overall", "review_text", "summary", "review_time",
+            F.when(F.col("status") != F.lit(CORRECT), F.col("raw")).alias("raw"),
+        ),
+        f"{out}/records",
+    )
+    staged.where(F.col("raw").isNotNull()).select("line_id", "status", F.col("raw").alias("line")).write.parquet(
+        f"{out}/quarantine"
     )
+    return staged.drop("raw")
 
 
 def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +156,14 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_buckets(correct_reviews(_reviews(spark, data_dir)))
 
 
-def meta_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every metadata line with status, asin, title and price."""
-    return _meta_records(_meta(spark, data_dir))
+def meta_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every metadata line with status, asin, title and price; lines not CORRECT are quarantined."""
+    out = output_dir or scratch_path(spark, "meta_records")
+    staged = write_table(_meta_records(_meta(spark, data_dir)), f"{out}/records")
+    staged.where(F.col("status") != F.lit(CORRECT)).join(
+        _meta(spark, data_dir), "line_id", "left_semi"
+    ).select("line_id", "status").write.parquet(f"{out}/quarantine")
+    return staged
 
 
 def product_named_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

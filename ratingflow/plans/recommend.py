@@ -215,8 +215,17 @@ def rec_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     split = write_table(_als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
     model = _als().fit(split.where(F.col("split") == "train"))
     model.write().save(f"{out}/model")
-    scored = model.transform(split)
-    return scored.select("user_id", "movie_id", "rating", "split", F.col("prediction").cast("double"))
+    scored = write_table(
+        model.transform(split).select("user_id", "movie_id", "rating", "split", F.col("prediction").cast("double")),
+        f"{out}/scored",
+    )
+    # Rows whose user or film has no factors are dropped; record how many per split.
+    split.groupBy("split").count().join(
+        scored.groupBy("split").agg(F.count(F.lit(1)).alias("scored")), "split", "left"
+    ).select("split", (F.col("count") - F.coalesce("scored", F.lit(0))).alias("excluded_rows")).write.parquet(
+        f"{out}/excluded"
+    )
+    return scored
 
 
 def rec_als_tuning(
