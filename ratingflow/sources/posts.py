@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -16,12 +14,14 @@ from pyspark.sql.types import (
 
 from ratingflow.functions.json import is_object, parse_once
 
+# Scalars the jobs do not compute with are read as strings, so an unexpected
+# number or string in them cannot turn a whole payload into a broken record.
 _USER = StructType(
     [
-        StructField("id", LongType()),
+        StructField("id", StringType()),
         StructField("id_str", StringType()),
         StructField("screen_name", StringType()),
-        StructField("followers_count", LongType()),
+        StructField("followers_count", StringType()),
     ]
 )
 _NESTED_POST = StructType(
@@ -36,7 +36,7 @@ POST_SCHEMA = StructType(
         StructField("created_at", StringType()),
         StructField("id_str", StringType()),
         StructField("text", StringType()),
-        StructField("truncated", BooleanType()),
+        StructField("truncated", StringType()),
         StructField("user", _USER),
         StructField(
             "coordinates",
