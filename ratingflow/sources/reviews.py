@@ -97,7 +97,7 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line", fields: tuple[s
 
 
 def review_records(lines: DataFrame) -> DataFrame:
-    """Contract shape: one row per line with status and typed fields."""
+    """One row per line with its status and typed fields."""
     return parse_review_lines(lines).select(
         "line_id", "status", "asin", "reviewer_id", "overall", "review_text", "summary", "review_time"
     )
