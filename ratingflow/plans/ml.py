@@ -155,9 +155,9 @@ def ml_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str |
     """Logistic classifier of the class points, scored on a 30% hold-out; the model is saved."""
     out = output_dir or scratch_path(spark, "ml_logistic_regression")
     train, test = holdout(_class_points(spark, data_dir), "point_id")
-    model = fit_logistic(train)
-    model.write().save(f"{out}/model")
-    scored = model.transform(test)
+    fit_logistic(train).write().save(f"{out}/model")
+    # The model read back has no training summary, which would tie scoring to the state of this session.
+    scored = LogisticRegressionModel.load(f"{out}/model").transform(test)
     return scored.select("point_id", "label", _positive_probability().alias("probability"), F.col("prediction"))
 
 
@@ -197,12 +197,16 @@ def ml_model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | Non
     kmeans.write().save(f"{out}/kmeans")
 
     fresh = spark.newSession()
-    loaded_lr = LogisticRegressionModel.load(f"{out}/logistic")
-    loaded_km = KMeansModel.load(f"{out}/kmeans")
-    del fresh
-
-    lr_both = loaded_lr.setPredictionCol("p2").setProbabilityCol("q2").setRawPredictionCol("r2").transform(
-        logistic.transform(points)
+    loaded_lr = LogisticRegressionModel.read().session(fresh).load(f"{out}/logistic")
+    loaded_km = KMeansModel.read().session(fresh).load(f"{out}/kmeans")
+
+    # The fitted model's own decision: the positive class where its linear score is above 0.
+    w0, w1 = (float(w) for w in logistic.coefficients)
+    score = F.col("x0") * w0 + F.col("x1") * w1 + float(logistic.intercept)
+    lr_both = (
+        loaded_lr.setPredictionCol("p2")
+        .transform(points)
+        .withColumn("prediction", (score > 0).cast("double"))
     )
     km_both = loaded_km.setPredictionCol("p2").transform(kmeans.transform(valid))
     lr_row = lr_both.agg(
@@ -339,7 +343,9 @@ def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select(F.split(F.col("review_text"), " ", -1).alias("words"))
 
 
-def fit_word2vec(sentences: DataFrame, vector_size: int = 100, min_count: int = 5, partitions: int = 1):
+def fit_word2vec(sentences: DataFrame, vector_size: int = 100, min_count: int = 5, partitions: int | None = None):
+    """Vectors trained in ``partitions`` tasks at once (as many as the session has cores by default)."""
+    partitions = partitions or sentences.sparkSession.sparkContext.defaultParallelism
     return Word2Vec(
         vectorSize=vector_size, windowSize=5, minCount=min_count, maxIter=1, numPartitions=partitions,
         seed=MODEL_SEED, inputCol="words", outputCol="vec",
@@ -347,7 +353,7 @@ def fit_word2vec(sentences: DataFrame, vector_size: int = 100, min_count: int =
 
 
 def ml_word2vec(
-    spark: SparkSession, data_dir: str, vector_size: int = 100, min_count: int = 5, partitions: int = 1
+    spark: SparkSession, data_dir: str, vector_size: int = 100, min_count: int = 5, partitions: int | None = None
 ) -> DataFrame:
     """Skip-gram vectors of every review word seen at least ``min_count`` times."""
     model = fit_word2vec(review_sentences(spark, data_dir), vector_size, min_count, partitions)

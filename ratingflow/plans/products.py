@@ -160,9 +160,10 @@ def meta_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Every metadata line with status, asin, title and price; lines not CORRECT are quarantined."""
     out = output_dir or scratch_path(spark, "meta_records")
     staged = write_table(_meta_records(_meta(spark, data_dir)), f"{out}/records")
-    staged.where(F.col("status") != F.lit(CORRECT)).join(
-        _meta(spark, data_dir), "line_id", "left_semi"
-    ).select("line_id", "status").write.parquet(f"{out}/quarantine")
+    lines = _meta(spark, data_dir).select("line_id", "line")
+    staged.where(F.col("status") != F.lit(CORRECT)).select("line_id", "status").join(lines, "line_id").write.parquet(
+        f"{out}/quarantine"
+    )
     return staged
 
 

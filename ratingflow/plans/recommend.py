@@ -286,9 +286,9 @@ def rec_unrated_candidates(spark: SparkSession, data_dir: str, k: int = 100) ->
     """
     movies = read_table(spark, data_dir, "movies")
     ratings = read_table(spark, data_dir, "movie_ratings")
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).join(
-        movies.select("movie_id"), "movie_id", "left_semi"
-    )
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    # Films without ratings count 0 and fill up the k.
+    counts = movies.select("movie_id").distinct().join(rated, "movie_id", "left").fillna(0, "n")
     popular = [r["movie_id"] for r in top_k(counts, [F.desc("n"), F.asc("movie_id")], k).select("movie_id").collect()]
     if not popular:
         return ratings.select("user_id", "movie_id").limit(0)
@@ -299,10 +299,6 @@ def rec_unrated_candidates(spark: SparkSession, data_dir: str, k: int = 100) ->
     return candidates.join(seen, ["user_id", "movie_id"], "left_anti")
 
 
-def load_als_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 INTERACTIONS_SQL = """
@@ -349,8 +345,8 @@ FROM ({CF_PREDICT_SQL}) c
 """
 
 UNRATED_CANDIDATES_SQL = """
-WITH c AS (SELECT movie_id, count(*) AS n FROM movie_ratings
-           WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id),
+WITH c AS (SELECT m.movie_id, count(r.movie_id) AS n
+           FROM (SELECT DISTINCT movie_id FROM movies) m LEFT JOIN movie_ratings r USING (movie_id) GROUP BY 1),
 p AS (SELECT movie_id FROM c ORDER BY n DESC, movie_id LIMIT 100),
 u AS (SELECT DISTINCT user_id FROM movie_ratings)
 SELECT u.user_id, p.movie_id

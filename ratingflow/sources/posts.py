@@ -12,7 +12,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ratingflow.functions.json import is_object, parse_once
+from ratingflow.functions.json import STRICT_OPTIONS, is_object, parse_once
 
 # Scalars the jobs do not compute with are read as strings, so an unexpected
 # number or string in them cannot turn a whole payload into a broken record.
@@ -65,7 +65,7 @@ def parse_created_at(text: Column) -> Column:
 
 def parse_payloads(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Feed rows plus ``p`` (the parsed payload struct) and ``is_object``."""
-    parsed = parse_once(feed, F.col(payload_col), POST_SCHEMA).drop(payload_col)
+    parsed = parse_once(feed, F.col(payload_col), POST_SCHEMA, options=STRICT_OPTIONS).drop(payload_col)
     return parsed.withColumn("is_object", is_object(F.col("p")))
 
 

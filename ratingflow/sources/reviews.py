@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ratingflow.functions.json import is_object, parse_once
+from ratingflow.functions.json import is_object, parse_once, plain_number
 
 CORRECT = "CORRECT"
 MISSING_VALUE = "MISSING_VALUE"
@@ -61,7 +61,7 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line", fields: tuple[s
     """
     schema = _schema(fields)
     obj = is_object(F.col("p"))
-    rating = F.col("p.overall").try_cast("double")
+    rating = plain_number(F.col("p.overall"))
     status = (
         F.when(~obj, F.lit(INVALID_JSON))
         .when(F.col("p.asin").isNull() | F.col("p.overall").isNull(), F.lit(MISSING_VALUE))

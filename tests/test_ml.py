@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.plans import ml, vectors
+from ratingflow.plans import ml, products, vectors
 from ratingflow.sources.tables import read_table
 
 
@@ -98,3 +98,11 @@ def test_nearest_neighbours_match_brute_force(spark, sf0001):
         order = np.lexsort((ids, -sims[i]))[:5]
         want = [int(ids[j]) for j in order]
         assert [n for _, n, _ in sorted(by_vec[vid])] == want
+
+
+def test_logistic_jobs_run_after_observed_metrics(spark, sf0001):
+    products.product_avg_rating(spark, sf0001)
+    assert ml.ml_logistic_regression(spark, sf0001).count() > 0
+    checked = {r["model"]: r for r in ml.ml_model_roundtrip(spark, sf0001).collect()}
+    assert {name: r["mismatches"] for name, r in checked.items()} == {"logistic": 0, "kmeans": 0}
+    assert all(r["rows_scored"] > 0 for r in checked.values())

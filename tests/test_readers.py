@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ratingflow.sources.meta import parse_meta_lines
 from ratingflow.sources.messages import parse_messages
+from ratingflow.sources.posts import parse_payloads
 from ratingflow.sources.reviews import parse_review_lines, status_counts
 from tests.conftest import lines_df
 
@@ -33,6 +34,37 @@ def test_review_line_statuses(spark):
     )
 
 
+def test_only_one_plain_object_counts(spark):
+    lines = [
+        '{"asin":"A","overall":5} x',
+        '{"asin":"A","overall":5} {"asin":"B","overall":1}',
+        '{"asin":"A","overall":5}]',
+        '{"asin":"A","overall":"5d"}',
+        '{"asin":"A","overall":"NaN"}',
+        '{"asin":"A","overall":5}, {"asin":"B","overall":1}',
+        ' {"asin":"A","overall":5} ',
+    ]
+    got = statuses(parse_review_lines(lines_df(spark, lines)))
+    assert [got[i] for i in range(len(lines))] == ["INVALID_JSON"] * 6 + ["CORRECT"]
+
+
+def test_none_inside_a_title_stays(spark):
+    rows = [(0, "{'asin': 'B1', 'title': 'Case: None, black', 'brand': None}"), (1, '{"asin": "B2", "title": "a, None, \\" None"}')]
+    got = {r["line_id"]: r["title"] for r in parse_meta_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()}
+    assert got == {0: "Case: None, black", 1: 'a, None, " None'}
+
+
+def test_mistyped_post_field_is_null(spark):
+    rows = [
+        (1, '{"id_str": "1", "text": "kept", "coordinates": "here", "user": {"id_str": "7", "screen_name": "w"}}'),
+        (2, "{'id_str': '2', 'text': 'not JSON'}"),
+    ]
+    got = {r["delivery_id"]: r for r in parse_payloads(spark.createDataFrame(rows, "delivery_id long, payload string")).collect()}
+    assert got[1]["is_object"] and got[1]["p"]["text"] == "kept" and got[1]["p"]["user"]["id_str"] == "7"
+    assert got[1]["p"]["coordinates"] is None
+    assert not got[2]["is_object"]
+
+
 def test_review_fields_and_counts(spark):
     lines = [
         '{"reviewerID": "R1", "asin": "A", "reviewText": "caf\\u00e9  ok", "overall": 5.0, "summary": " s ", "unixReviewTime": 86400}',

@@ -6,6 +6,7 @@ import pytest
 
 from ratingflow.operators.sampling import bernoulli_sample, exact_sample, poisson_sample, split_by_weights
 from ratingflow.operators.skew import salted_self_pairs
+from ratingflow.plans import recommend
 from ratingflow.plans.recommend import cf_predict, top_neighbours, user_similarity, warm_split
 
 MATRIX = [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 2.0), (2, 1, 5.0), (2, 2, 5.0), (2, 3, 2.0), (3, 1, 2.0), (3, 2, 2.0), (3, 3, 5.0)]
@@ -82,3 +83,14 @@ def test_samples(spark):
     exact = exact_sample(df, 1000, 3, ["line_id"])
     assert exact.count() == 1000 and exact.distinct().count() == 1000
     assert exact_sample(df.limit(10), 1000, 3, ["line_id"]).count() == 10
+
+
+def test_unrated_films_fill_up_the_candidates(spark, tmp_dir):
+    spark.createDataFrame([(m, None, "Drama") for m in (1, 2, 3, 4)], "movie_id long, title string, genres string").write.parquet(
+        f"{tmp_dir}/movies.parquet"
+    )
+    spark.sql("SELECT 9L AS user_id, 3L AS movie_id, 4.0D AS rating, current_timestamp() AS rated_at").write.parquet(
+        f"{tmp_dir}/movie_ratings.parquet"
+    )
+    got = recommend.rec_unrated_candidates(spark, tmp_dir, k=3)
+    assert sorted(map(tuple, got.collect())) == [(9, 1), (9, 2)]
