@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +27,7 @@ from ratingflow.llm.columns import free_name
 from ratingflow.operators.materialize import stage
 
 PIECE_CHARS = 1 << 16
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 WINDOW_TOKENS = 4
 # The tokenizer always splits between a letter, digit or underscore and a blank or line break.
 SPLIT = re.compile(r"(?<=\w)(?=[ \n])")
@@ -59,7 +60,7 @@ def load_tokenizer(source: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+def encode_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> list[np.ndarray]:
     """Token ids of each text, encoded in batches of bounded size."""
     ids: list[np.ndarray] = []
     batch: list[str] = []
@@ -162,11 +163,11 @@ class BpeCodec:
     def _encode(self, text: Column) -> Column:
         source = self._source
 
-        @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = load_tokenizer(source.value)
             for texts in batches:
-                yield pd.Series(encode_texts(tokenizer, texts.tolist()), dtype=object)
+                yield pa.array(encode_texts(tokenizer, (text.as_py() for text in texts)), pa.list_(pa.int32()))
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -213,10 +214,10 @@ class BpeCodec:
         """The text of an array of token ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
         source = self._source
 
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = load_tokenizer(source.value)
             for rows in batches:
-                yield pd.Series([tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in rows], dtype=object)
+                yield pa.array((tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in rows), pa.string())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))

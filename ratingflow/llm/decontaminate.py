@@ -15,15 +15,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 BLOCK_ITEMS = 16
 ITEMS_PER_INDEX = 50_000
-BATCH_WORDS = 200_000
+BATCH_WORDS = 50_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
@@ -197,18 +199,20 @@ def leak_type(item_kind: str) -> str:
 def _search(docs: DataFrame, index: BenchmarkIndex, kind: str, least_score: float, least_overlap: float):
     sent = docs.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf(f"array<{leak_type(kind)}>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    result = to_arrow_type(DataType.fromDDL(f"array<{leak_type(kind)}>"))
+
+    @F.arrow_udf(f"array<{leak_type(kind)}>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found: list[list[dict]] = []
             group: list[list[str]] = []
             size = 0
             for text in texts:
-                group.append(words_of(text))
+                group.append(words_of(text.as_py()))
                 size += len(group[-1])
                 if size >= BATCH_WORDS:
                     found += sent.value.search(group, least_score, least_overlap)
                     group, size = [], 0
-            yield pd.Series(found + sent.value.search(group, least_score, least_overlap), dtype=object)
+            yield pa.array(found + sent.value.search(group, least_score, least_overlap), result)
 
     return search

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,16 +68,15 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return (smallest >> np.uint64(32)).astype(np.uint32)
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text) for text in batch["text"]]
-        yield pd.DataFrame(
-            {
-                "id": batch["id"],
-                "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "sketch": [sketch(s).tobytes() for s in sets],
-            }
-        )
+        digests, sketches = [], []
+        for text in batch.column("text"):
+            shingles = shingle_set(text.as_py())
+            digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+            sketches.append(sketch(shingles).tobytes())
+        columns = [batch.column("id"), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "sketch"])
 
 
 def _matrix(sketches: pd.Series) -> np.ndarray:
@@ -217,7 +217,7 @@ def similar_texts(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    sketches = stage(texts.mapInPandas(_sketches, f"id {kind}, digest binary, sketch binary"), "sketches")
+    sketches = stage(texts.mapInArrow(_sketches, f"id {kind}, digest binary, sketch binary"), "sketches")
     sets = stage(
         sketches.filter("digest is not null")
         .groupBy("digest")

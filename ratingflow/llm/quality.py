@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,11 +117,11 @@ def with_evidence(docs: DataFrame, model: TextModel, text_col: str, name: str) -
     """``docs`` with the log-odds that each text itself gives."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            features = np.array([text_features(text) for text in texts]).reshape(len(texts), FEATURES)
-            yield pd.Series(sent.value.evidence(features))
+            features = np.array([text_features(text.as_py()) for text in texts]).reshape(len(texts), FEATURES)
+            yield pa.array(sent.value.evidence(features))
 
     return docs.withColumn(name, score(F.coalesce(F.col(text_col), F.lit(""))))
 
