@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.columns import free_name
 from ratingflow.operators.materialize import stage
 
@@ -157,6 +158,7 @@ class BpeCodec:
     """Encodes and decodes columns with one tokenizer (given as ``read_tokenizer`` returns it)."""
 
     def __init__(self, spark: SparkSession, source: str, piece_chars: int = PIECE_CHARS):
+        limit_text_batches(spark)
         self._source = spark.sparkContext.broadcast(source)
         self._limit = piece_chars
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from ratingflow.llm.batches import limit_text_batches
+
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 BLOCK_ITEMS = 16
@@ -197,6 +199,7 @@ def leak_type(item_kind: str) -> str:
 
 
 def _search(docs: DataFrame, index: BenchmarkIndex, kind: str, least_score: float, least_overlap: float):
+    limit_text_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(index)
 
     result = to_arrow_type(DataType.fromDDL(f"array<{leak_type(kind)}>"))

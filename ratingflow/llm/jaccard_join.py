@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.bloom import rows_with_ids, without_ids
 from ratingflow.llm.components import connected_components
 from ratingflow.operators.materialize import stage
@@ -215,6 +216,7 @@ def similar_texts(
     nothing. Rows with equal texts are linked with one another, also where they repeat an
     id. Ids must not be null. An empty table gives an empty result.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
     sketches = stage(texts.mapInArrow(_sketches, f"id {kind}, digest binary, sketch binary"), "sketches")

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.columns import free_name
 
 MAX_GRAM = 3
@@ -124,6 +125,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     ``docs`` with these two names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
+    limit_text_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.columns import free_name
 from ratingflow.operators.materialize import stage
 
@@ -33,6 +34,7 @@ def _units(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
 def unit_digests(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``id``, ``start`` and ``length`` in characters, and ``digest`` of every unit."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    limit_text_batches(docs.sparkSession)
     schema = f"id {dict(source.dtypes)['id']}, start long, length long, digest binary"
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.columns import free_name
 from ratingflow.operators.materialize import stage
 
@@ -115,6 +116,7 @@ def fit_text_model(
 
 def with_evidence(docs: DataFrame, model: TextModel, text_col: str, name: str) -> DataFrame:
     """``docs`` with the log-odds that each text itself gives."""
+    limit_text_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
