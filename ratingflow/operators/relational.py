@@ -1,25 +1,10 @@
-"""Joins beyond the built-ins: cogroup, reconcile, and size-checked broadcast."""
+"""Joins beyond the built-ins: cogroup and reconcile."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may have before it is no longer broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for small sides
-    and bounded for large ones; a large side falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_list: str, right_list: str) -> DataFrame:
     """One row per key on either side with both (already aggregated) lists; a missing side is empty."""
@@ -49,8 +34,3 @@ def reconcile(
         .otherwise(F.lit(right_only))
     )
     return j.withColumn("status", status).drop("_in_left", "_in_right")
-
-
-def semi_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct key rows of ``df`` (for semi and anti joins)."""
-    return df.select(*keys).distinct()

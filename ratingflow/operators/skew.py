@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.relational import bounded_broadcast
-
 # Keys with more rows than this are split into several buckets.
 DEFAULT_HOT_ROWS = 20_000
 
@@ -30,9 +28,7 @@ def salted_self_pairs(
     Returns columns ``left_id, right_id, left_value, right_value``.
     """
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_rows))
-    hot = bounded_broadcast(
-        sizes.select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    )
+    hot = sizes.select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
     tagged = df.join(hot, key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
     block, other = F.col("_block"), F.col("_other")
     dealt = (

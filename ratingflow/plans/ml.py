@@ -85,12 +85,6 @@ def ml_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def polynomial(x: Column | str, degree: int = 10) -> Column:
-    """``[x, x^2, ..., x^degree]`` (no constant term)."""
-    col = F.col(x) if isinstance(x, str) else x
-    return F.array(*[F.pow(col, F.lit(float(i))) for i in range(1, degree + 1)])
-
-
 def _poly_stages(degree: int) -> list:
     return [
         VectorAssembler(inputCols=["x"], outputCol="x_vec"),

@@ -209,6 +209,30 @@ def rec_compare(spark: SparkSession, data_dir: str, top_n: int = 20, output_dir:
     ).select("r.model", F.col("r.predicted_rows").cast("bigint").alias("predicted_rows"), "r.rmse_shared")
 
 
+def rec_cf_als_compare(spark: SparkSession, data_dir: str, top_n: int = 20, output_dir: str | None = None) -> DataFrame:
+    """User-based CF against ALS, both fitted on train and scored on the test rows that both predict.
+
+    One row per model: ``model``, ``predicted_rows`` (test rows it predicts), ``shared_rows``
+    and ``rmse_shared``. CF predicts only users and films seen in train, which ALS predicts too.
+    """
+    out = output_dir or scratch_path(spark, "rec_cf_als_compare")
+    split = write_table(_als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
+    train = split.where(F.col("split") == "train")
+    neighbours = write_table(top_neighbours(user_similarity(train), top_n), f"{out}/neighbours")
+    als = write_table(
+        _als().fit(train).transform(split.where(F.col("split") == "test")).select(
+            "user_id", "movie_id", "rating", F.col("prediction").cast("double").alias("als_prediction")
+        ),
+        f"{out}/als",
+    )
+    shared = write_table(cf_predict(als, train, neighbours).where(F.col("prediction").isNotNull()), f"{out}/shared")
+    rows = shared.select(F.count(F.lit(1))).scalar()
+    als_rows = als.select(F.count(F.lit(1))).scalar()
+    cf = rmse(shared).select(F.lit("user_cf").alias("model"), rows.alias("predicted_rows"), rows.alias("shared_rows"), F.col("rmse").alias("rmse_shared"))
+    factors = rmse(shared, prediction="als_prediction").select(F.lit("als"), als_rows, rows, "rmse")
+    return cf.union(factors)
+
+
 def rec_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank-10 non-negative ALS fitted on train, scored on train and test; the model is saved."""
     out = output_dir or scratch_path(spark, "rec_als")

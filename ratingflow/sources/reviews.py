@@ -96,13 +96,6 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line", fields: tuple[s
     )
 
 
-def review_records(lines: DataFrame) -> DataFrame:
-    """One row per line with its status and typed fields."""
-    return parse_review_lines(lines).select(
-        "line_id", "status", "asin", "reviewer_id", "overall", "review_text", "summary", "review_time"
-    )
-
-
 def correct_reviews(lines: DataFrame) -> DataFrame:
     """Only ``CORRECT`` lines: ``line_id, source_file, asin, reviewer_id, overall, summary``."""
     parsed = parse_review_lines(lines, fields=("reviewerID", "summary"))

@@ -85,6 +85,34 @@ def test_samples(spark):
     assert exact_sample(df.limit(10), 1000, 3, ["line_id"]).count() == 10
 
 
+def test_cf_and_als_on_shared_rows(spark, tmp_dir):
+    films = [(m, f"Film {m}", recommend.WANTED_GENRES[0]) for m in range(8)]
+    spark.createDataFrame(films, "movie_id long, title string, genres string").write.parquet(f"{tmp_dir}/movies.parquet")
+    ratings = [(u, m, float((u * 3 + m * m) % 5 + 1)) for u in range(25) for m in range(8) if (u + m) % 3]
+    spark.createDataFrame(ratings, DDL).write.parquet(f"{tmp_dir}/movie_ratings.parquet")
+    got = {r["model"]: r for r in recommend.rec_cf_als_compare(spark, tmp_dir, top_n=3, output_dir=f"{tmp_dir}/out").collect()}
+
+    rows = spark.read.parquet(f"{tmp_dir}/out/split").collect()
+    known: dict = {}
+    for r in rows:
+        if r["split"] == "train":
+            known.setdefault(r["user_id"], {})[r["movie_id"]] = r["rating"]
+
+    def cosine(a, b):
+        norm = sum(v * v for v in known[a].values()) ** 0.5 * sum(v * v for v in known[b].values()) ** 0.5
+        return sum(v * known[b].get(m, 0) for m, v in known[a].items()) / norm
+
+    errors = []
+    for r in (r for r in rows if r["split"] == "test" and r["user_id"] in known):
+        others = [(cosine(r["user_id"], u), u) for u in known if u != r["user_id"] and known[u].keys() & known[r["user_id"]].keys()]
+        near = [(s, u) for s, u in sorted(others, key=lambda x: (-round(x[0], 6), x[1]))[:3] if r["movie_id"] in known[u]]
+        if near:
+            errors.append(sum(s * known[u][r["movie_id"]] for s, u in near) / sum(s for s, _ in near) - r["rating"])
+    assert errors and got["user_cf"]["shared_rows"] == got["als"]["shared_rows"] == len(errors)
+    assert got["user_cf"]["rmse_shared"] == pytest.approx((sum(e * e for e in errors) / len(errors)) ** 0.5)
+    assert got["als"]["predicted_rows"] >= len(errors) and got["als"]["rmse_shared"] > 0
+
+
 def test_unrated_films_fill_up_the_candidates(spark, tmp_dir):
     spark.createDataFrame([(m, None, "Drama") for m in (1, 2, 3, 4)], "movie_id long, title string, genres string").write.parquet(
         f"{tmp_dir}/movies.parquet"
