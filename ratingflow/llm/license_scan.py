@@ -31,11 +31,15 @@ SENTENCES = {
     "cc-by-nc4-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by4-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa4-notice": "Licensed under CC BY-SA 4.0.",
+    "cc-by-nc4-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc0-notice": "Released under CC0 1.0.",
 }
 # (licence, sentence identifiers that must follow one another in this order)
 RULES = [
     ("Apache-2.0", ["apache2-notice"]),
+    ("Apache-2.0", ["apache2-notice-long"]),
     ("Apache-2.0", ["apache2-notice-long", "apache2-copy"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-licensed"]),
@@ -49,28 +53,42 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc4-notice"]),
     ("CC-BY-4.0", ["cc-by4-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa4-notice"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc4-work"]),
+    ("CC-BY-4.0", ["cc-by4-work"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa4-work"]),
     ("CC0-1.0", ["cc0-notice"]),
 ]
 # Every known sentence holds one of these, so texts without any need no splitting.
 MARKERS = ("licen", "permission", "redistribut", "warranty", "copyright", "released under")
-# Comment signs at the start of a line, and line breaks inside a sentence.
+# Comment signs at the start of a line, and line breaks that are surely inside a sentence.
 COMMENT_SIGN = r"(?m)^[ \t]*(?:#+|\*+|//+|--)[ \t]*"
-WRAP = r"(?<![.:;!?\s])[ \t]*\n[ \t]*(?=[a-z(\"]|[A-Z]{2})"
-# A sentence ends at a line break that is left, or at its closing sign; "v. 2" doesn't end one.
-SENTENCE_END = r"\n|(?<=[^\s][^\s][.:;!?])\s+"
+WRAP = r"(?<![.:;!?\s])[ \t]*\r?\n[ \t]*(?=[a-z(\"])"
+# A sentence may end at its closing sign; "v. 2" doesn't end one.
+SENTENCE_END = r"(?<=[^\s][^\s][.:;!?])\s+"
+# The number of a list item, as in "1. Redistributions" or "(a) Redistributions".
+ITEM_NUMBER = r"(?:(?:\d{1,2}|[ivx]{1,4}|[a-z]) )?"
 
 
-def normalised(sentence: Column) -> Column:
+def normalised(sentence: str) -> str:
     """Lower-case letters and digits, everything between them one blank."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
 def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
-    """The identifiers of the known sentences in a text, in its order."""
-    known = F.create_map(*[c for key, s in sentences.items() for c in (normalised(F.lit(s)), F.lit(key))])
-    unwrapped = F.regexp_replace(F.regexp_replace(text, COMMENT_SIGN, ""), WRAP, " ")
-    found = F.transform(F.split(unwrapped, SENTENCE_END), lambda s: F.try_element_at(known, normalised(s)))
-    return F.array_compact(found)
+    """The identifiers of the known sentences in a text, in its order.
+
+    A known sentence starts and ends where the text has a line break or a sentence's end,
+    and may run over others: lines are wrapped anywhere, and ";" or ":" may be inside it.
+    """
+    keys = {normalised(s): key for key, s in sentences.items()}
+    known = F.create_map(*[F.lit(v) for pair in keys.items() for v in pair])
+    # Longer ones first: some sentences begin like a shorter one.
+    choices = "|".join(s.replace(" ", r"[ \n]") for s in sorted(keys, key=len, reverse=True))
+    words = F.regexp_replace(F.regexp_replace(text, COMMENT_SIGN, ""), WRAP, " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(words, SENTENCE_END, "\n")), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
+    found = F.regexp_extract_all(words, F.lit(rf"\n{ITEM_NUMBER}({choices})(?=\n)"), F.lit(1))
+    return F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
 
 
 def scan_licenses(
@@ -83,8 +101,8 @@ def scan_licenses(
     """One row per document and licence found: ``id_col``, ``license``, ``sentence_ids``.
 
     ``sentence_ids`` is the matched rule. Where one matched rule is part of another, only
-    the longer one counts. Case, punctuation, comment signs and line wrapping don't
-    matter. Null and empty texts have no licence; every one of several equal rows gets
+    the longer one counts. Case, punctuation, comment signs, list numbers and line wrapping
+    don't matter. Null and empty texts have no licence; every one of several equal rows gets
     its own result. Own ``sentences`` must each hold one of ``MARKERS``. No row is
     shuffled: each text is matched where it is read.
     """

@@ -81,6 +81,74 @@ def test_licences_by_ordered_sentences(spark):
         assert any(marker in sentence.lower() for marker in license_scan.MARKERS)
 
 
+HEADERS = {
+    "Apache-2.0": """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "CC-BY-SA-4.0": """This work is licensed under a Creative Commons
+Attribution-ShareAlike 4.0 International License.""",
+}
+HEADERS["BSD-2-Clause"] = HEADERS["BSD-3-Clause"].partition("3. Neither")[0]
+
+
+def test_licences_by_their_original_headers(spark):
+    texts = [f"Copyright (c) A. Writer\n\n{header}\n\nMore" for header in HEADERS.values()]
+    texts += [" ".join(text.replace("\n *", "\n").split()) for text in texts]
+    found = license_scan.scan_licenses(docs(spark, [t.replace("Writer ", "Writer. ") for t in texts])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate([*HEADERS, *HEADERS]))
+
+
+def test_every_licence_rule_is_found(spark):
+    texts = ["\n".join(license_scan.SENTENCES[s] for s in ids) for _, ids in license_scan.RULES]
+    texts.append("This work is licensed under the GNU General Public License, version 3\nor later.")
+    found = license_scan.scan_licenses(docs(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["license"], r["sentence_ids"]) for r in found) == [
+        (i, name, ids) for i, (name, ids) in enumerate(license_scan.RULES)
+    ]
+
+
 def test_leaks_match_brute_force(spark):
     items = [(i, invented(100 + i, 12 + i), invented(200 + i, 3)) for i in range(40)]
     texts = [None, "", "no words in common"]
