@@ -28,7 +28,12 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """``id``, ``word_no``, ``candidate``, the ``word`` around it, two words before and one after, and ``path``."""
+    """``id``, ``word_no``, ``match_no``, ``candidate``, the ``word`` around it, two words before and one after, and ``path``.
+
+    A word may hold several candidates, as in JSON without blanks. ``match_no`` counts them
+    from 0, and ``word`` is then the part from the candidate before to the sign after. Only
+    the first one has words before it, and only the last one has a word after it.
+    """
     # Texts without any candidate, nearly all, are not split.
     words = docs.filter(F.col(text_col).rlike(CANDIDATE)).select(
         F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.split(text_col, r"\s+").alias("words")
@@ -47,9 +52,29 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> Da
             F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
         ),
     )
+    last = F.col("match_no") == F.size("matches") - 1
+    between = F.split("f.word", CANDIDATE)
+    tail = F.get("between", F.col("match_no") + 1)
+    nothing = F.lit("")
     return (
         words.select("id", "path", F.explode(found).alias("f"))
-        .select("id", "path", "f.*", F.regexp_extract("f.word", CANDIDATE, 0).alias("candidate"))
+        .select("id", "path", "f.*", between.alias("between"), F.regexp_extract_all("f.word", F.lit(CANDIDATE), F.lit(0)).alias("matches"))
+        .select("*", F.posexplode("matches").alias("match_no", "candidate"))
+        .select(
+            "id",
+            "path",
+            "word_no",
+            "match_no",
+            "candidate",
+            F.concat(
+                F.coalesce(F.get("matches", F.col("match_no") - 1), nothing),
+                F.get("between", "match_no"),
+                "candidate",
+                F.when(last, tail).otherwise(F.substring(tail, 1, 1)),
+            ).alias("word"),
+            *[F.when(F.col("match_no") == 0, F.col(c)).otherwise(nothing).alias(c) for c in ("before", "before_that")],
+            F.when(last, F.col("after")).otherwise(nothing).alias("after"),
+        )
     )
 
 
@@ -80,7 +105,7 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "path_depth": F.regexp_count(path, F.lit("/")),
         "example_path": path.rlike(EXAMPLE_PATH),
         "credential_word": F.concat_ws(" ", "before_that", "before", "word").rlike(CREDENTIAL_WORD),
-        "assigned": F.col("before").rlike("[=:]$") | F.col("word").rlike(r"^[\w.]+[=:]"),
+        "assigned": F.col("before").rlike("[=:]$") | F.col("word").rlike(r"^[\w.]+[=:]|\w[\"'][=:]"),
         "quoted": F.col("word").rlike("[\"'`]"),
         "next_is_word": F.col("after").rlike(r"^\p{L}+[.,]?$"),
     }
@@ -93,7 +118,7 @@ def train(findings: DataFrame, per_kind: int = 20_000, trees: int = 30, depth: i
     if set(counts) != {True, False}:
         raise ValueError("labelled findings of both kinds are needed")
     share = F.when(F.col("is_secret"), per_kind / counts[True]).otherwise(per_kind / counts[False])
-    picked = findings.filter(F.pmod(F.xxhash64("id", "word_no"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = findings.filter(F.pmod(F.xxhash64("id", "word_no", "match_no"), F.lit(1_000_000)) < share * 1_000_000)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked)
     rows = stage(rows.select("features", F.col("is_secret").cast("double").alias("label")), "secret-findings")
     path = scratch_path(findings.sparkSession, "secret-forest")
@@ -110,21 +135,27 @@ def scan(
     path_col: str = "path",
     least_probability: float = 0.5,
 ) -> DataFrame:
-    """The findings that are likely secrets: ``id_col``, ``word_no``, ``secret``, ``probability``.
+    """The findings that are likely secrets: ``id_col``, ``word_no``, ``match_no``, ``secret``, ``probability``.
 
-    ``labelled`` has earlier findings' ``id_col``, ``word_no`` (from 0, by white space) and
-    ``is_secret``; null labels are left out. Null and empty texts have no findings, a null
+    ``labelled`` has earlier findings' ``id_col``, ``word_no`` (from 0, by white space),
+    ``match_no`` (from 0, within the word; 0 where the column is missing) and ``is_secret``;
+    null labels are left out. Null and empty texts have no findings, a null
     path counts as empty, and repeated rows give repeated findings. Without any document
     the result is empty, though labelled findings of both kinds are always needed.
     """
     found = stage(
         features(candidates(docs, id_col, text_col, path_col), common_words(docs, text_col)), "secret-candidates"
     )
-    known = labelled.filter("is_secret is not null").select(F.col(id_col).alias("id"), "word_no", "is_secret").distinct()
-    model = train(found.join(known, ["id", "word_no"]))
+    match_no = F.col("match_no") if "match_no" in labelled.columns else F.lit(0)
+    known = labelled.filter("is_secret is not null").select(
+        F.col(id_col).alias("id"), "word_no", match_no.alias("match_no"), "is_secret"
+    )
+    model = train(found.join(known.distinct(), ["id", "word_no", "match_no"]))
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     return (
         scored.withColumn("likely", vector_to_array("probability")[1])
         .filter(F.col("likely") >= least_probability)
-        .select(F.col("id").alias(id_col), "word_no", F.col("candidate").alias("secret"), F.col("likely").alias("probability"))
+        .select(
+            F.col("id").alias(id_col), "word_no", "match_no", F.col("candidate").alias("secret"), F.col("likely").alias("probability")
+        )
     )
