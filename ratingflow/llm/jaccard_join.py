@@ -131,13 +131,30 @@ def _similar_in_bucket(least: float):
     return compare
 
 
+def runs_needed(least: float, recall: float) -> int:
+    """How many runs find a pair of similarity ``least`` with a chance of ``recall``, if it is settled at the last level.
+
+    Such a pair has to share a chosen token at every level. The chance depends on how many
+    places of the two sketches agree, which is the same in all runs.
+    """
+    agree = np.arange(SKETCH + 1)
+    weight = np.array([math.comb(SKETCH, int(k)) * least**k * (1 - least) ** (SKETCH - k) for k in agree])
+    found = np.ones(SKETCH + 1)
+    for _ in range(LEVELS):
+        found = 1 - (1 - found / (least * SKETCH)) ** agree
+    runs = 1
+    while weight @ (1 - found) ** runs > 1 - recall:
+        runs += 1
+    return runs
+
+
 def candidate_pairs(sets: DataFrame, least: float, recall: float) -> DataFrame:
     """Pairs ``a``, ``b`` that connect nearly all similar ``sets`` (``id``, ``sketch``).
 
     A bucket that stays large after all levels holds texts that agree wherever they were
     tried; its rows are all paired with its first one instead of with each other.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(0.5))  # a run finds more than half of the similar pairs
+    runs = runs_needed(least, recall)
     kind = dict(sets.dtypes)["id"]
     schema = f"bucket long, id {kind}"
     start = sets.withColumn("bucket", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))))
