@@ -3,8 +3,9 @@
 Two texts are as similar as the share of character n-grams (one to ``MAX_GRAM``
 characters) that both contain: a blended-spectrum presence kernel. Nyström landmarks
 turn the kernel into a short vector per text, and one-versus-rest kernel ridge
-regression learns a weight vector per language. Scoring a batch of texts is two matrix
-products.
+regression learns a weight vector per language. Both together come to one weight per
+n-gram of the landmarks and language, so scoring a text is looking up its n-grams and
+adding their weights. N-grams are told apart exactly, however many a long text has.
 """
 
 from __future__ import annotations
@@ -21,46 +22,56 @@ from ratingflow.llm.batches import limit_text_batches
 from ratingflow.llm.columns import free_name
 
 MAX_GRAM = 3
-BINS = 1 << 14
-BATCH_TEXTS = 256
 SLICE_CHARS = 1 << 18
-MIX = np.uint32(0x9E3779B1)
+CHAR_BITS = np.uint64(21)
 UNDETERMINED = "und"
 
 
-def gram_presence(texts: list[str]) -> np.ndarray:
-    """One row per text: 1 in the bin of every n-gram of the text in lower case, else 0.
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
-    Long texts are read slice by slice, so memory doesn't grow with their length.
-    """
-    presence = np.zeros((len(texts), BINS), dtype=np.float32)
-    for row, text in enumerate(texts):
-        for start in range(0, len(text), SLICE_CHARS):
-            part = text[start : start + SLICE_CHARS + MAX_GRAM - 1].lower()
-            codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-            gram = np.zeros(len(codes), dtype=np.uint32)
-            for length in range(min(MAX_GRAM, len(codes))):
-                gram = (gram[: len(codes) - length] + codes[length:] + np.uint32(1)) * MIX
-                presence[row, (gram ^ (gram >> np.uint32(15))) % BINS] = 1
-    return presence
 
+def grams(text: str) -> np.ndarray:
+    """The different n-grams of a text in lower case, as sorted numbers that hold their characters.
 
-def kernel(presence: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Shared n-grams of every text and landmark, over the geometric mean of their own counts."""
-    own = np.sqrt(np.maximum(presence.sum(axis=1), 1))
-    return (presence @ landmarks.T) / np.outer(own, np.sqrt(np.maximum(landmarks.sum(axis=1), 1)))
+    Long texts are read slice by slice, so memory grows only with the number of different n-grams.
+    """
+    found = np.zeros(0, dtype=np.uint64)
+    for start in range(0, len(text), SLICE_CHARS):
+        part = text[start : start + SLICE_CHARS + MAX_GRAM - 1].lower()
+        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
+        gram, parts = codes, [codes]
+        for length in range(1, min(MAX_GRAM, len(codes))):
+            gram = (gram[:-1] << CHAR_BITS) | codes[length:]
+            parts.append(gram)
+        new = distinct(np.concatenate(parts))
+        found = distinct(np.concatenate([found, new])) if len(found) else new
+    return found
+
+
+def weight_sums(texts: list[str], vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every text, the sum of its n-grams' rows in ``weights``, over the root of its number of n-grams."""
+    sums = np.zeros((len(texts), weights.shape[1]))
+    for row, text in enumerate(texts):
+        own = grams(text)
+        place = np.minimum(np.searchsorted(vocabulary, own), len(vocabulary) - 1)
+        known = place[vocabulary[place] == own]
+        sums[row] = weights[known].sum(axis=0, dtype=np.float64) / np.sqrt(max(len(own), 1))
+    return sums
 
 
 @dataclass
 class LanguageModel:
-    """Landmark texts as n-gram presence, and a weight for each landmark and language."""
+    """The landmarks' n-grams, sorted, and a weight for each n-gram and language."""
 
     languages: list[str]
-    landmarks: np.ndarray
+    vocabulary: np.ndarray
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return kernel(gram_presence(texts), self.landmarks) @ self.weights
+        return weight_sums(texts, self.vocabulary, self.weights)
 
 
 def fit(
@@ -75,8 +86,8 @@ def fit(
     """A model learnt from about ``per_language`` texts of each language.
 
     The texts are picked by a hash of their ids, so repeated runs pick the same. Rows
-    without a label or a letter are left out. Only n-gram bits, never texts, reach the
-    Spark driver: ``BINS / 8`` bytes for each picked text.
+    without a label or a letter are left out. Texts never reach the Spark driver, only the
+    n-grams of about ``landmarks`` of them, and a number for each picked text and landmark.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")
@@ -87,30 +98,47 @@ def fit(
     wanted = F.lit(0.0)
     for label, count in counts.items():
         wanted = F.when(F.col("label") == label, min(1.0, per_language / count)).otherwise(wanted)
+    limit_text_batches(labelled.sparkSession)
     picked = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < wanted * 1_000_000).filter(has_letter(F.col("text")))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), BATCH_TEXTS):
-                part = batch.iloc[start : start + BATCH_TEXTS]
-                bits = np.packbits(gram_presence(part["text"].tolist()).astype(bool), axis=1)
-                yield pd.DataFrame({"label": part["label"].to_numpy(), "bits": [b.tobytes() for b in bits]})
+            yield pd.DataFrame({"grams": [grams(text).tobytes() for text in batch["text"]]})
+
+    share = landmarks / sum(min(per_language, count) for count in counts.values())
+    points = picked.filter(F.pmod(F.xxhash64("id", F.lit("landmark")), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = sorted(bytes(r["grams"]) for r in points.select("text").mapInPandas(pack, "grams binary").collect())
+    if not chosen:
+        raise ValueError("no labelled texts with letters to learn from")
+    sets = [np.frombuffer(packed, dtype=np.uint64) for packed in chosen]
+    vocabulary = distinct(np.concatenate(sets))
+    presence = np.zeros((len(vocabulary), len(sets)), dtype=np.uint8)
+    for column, own in enumerate(sets):
+        presence[np.searchsorted(vocabulary, own), column] = 1
+    roots = np.sqrt([len(own) for own in sets])
+    sent = labelled.sparkSession.sparkContext.broadcast((vocabulary, presence))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shared = weight_sums(batch["text"].tolist(), *sent.value)
+            yield pd.DataFrame({"label": batch["label"].to_numpy(), "shared": [row.tobytes() for row in shared]})
 
-    sample = sorted((r["label"], bytes(r["bits"])) for r in picked.mapInPandas(pack, "label string, bits binary").collect())
-    presence = np.unpackbits(np.array([np.frombuffer(bits, dtype=np.uint8) for _, bits in sample]), axis=1).astype(np.float32)
+    compared = picked.select("label", "text").mapInPandas(compare, "label string, shared binary").collect()
+    sample = sorted((r["label"], bytes(r["shared"])) for r in compared)
     languages = sorted({label for label, _ in sample})
     targets = np.array([[label == language for language in languages] for label, _ in sample], dtype=np.float64)
 
-    chosen = np.random.default_rng(7).permutation(len(sample))[:landmarks]
-    points = presence[chosen]
+    # The kernel: shared n-grams over the geometric mean of both texts' own counts.
+    kernel = np.array([np.frombuffer(shared) for _, shared in sample]) / roots
+    dense = presence.astype(np.float32)
     # Nyström: vectors whose inner products are the kernel as the landmarks see it.
-    values, vectors = np.linalg.eigh(kernel(points, points).astype(np.float64))
+    values, vectors = np.linalg.eigh((dense.T @ dense).astype(np.float64) / np.outer(roots, roots))
     kept = values > 1e-6 * values.max()
     to_vector = vectors[:, kept] / np.sqrt(values[kept])
-    features = kernel(presence, points) @ to_vector
+    features = kernel @ to_vector
     gram = features.T @ features + ridge * len(sample) / len(languages) * np.eye(features.shape[1])
     weights = to_vector @ np.linalg.solve(gram, features.T @ targets)
-    return LanguageModel(languages, points, weights.astype(np.float32))
+    return LanguageModel(languages, vocabulary, dense @ (weights / roots[:, None]).astype(np.float32))
 
 
 def has_letter(text: Column) -> Column:
@@ -132,13 +160,9 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = sent.value
         for texts in batches:
-            names, scores = [], []
-            for start in range(0, len(texts), BATCH_TEXTS):
-                values = known.scores(texts.iloc[start : start + BATCH_TEXTS].tolist())
-                best = values.argmax(axis=1)
-                names += [known.languages[i] for i in best]
-                scores += np.clip(values[np.arange(len(best)), best], 0, 1).tolist()
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+            values = known.scores(texts.tolist())
+            names = [known.languages[i] for i in values.argmax(axis=1)]
+            yield pd.DataFrame({"lang_pred": names, "score": np.clip(values.max(axis=1), 0, 1)})
 
     result, letters = free_name(docs, "language_result"), has_letter(F.col(text_col))
     return docs.withColumn(result, classify(F.coalesce(F.col(text_col), F.lit("")))).select(
