@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import bpe, decontaminate, exact_dedup, jaccard_join, language_id, license_scan, line_dedup, quality, sharding
+from ratingflow.llm import bpe, decontaminate, exact_dedup, jaccard_join, language_id, lexical_search, license_scan, line_dedup, quality, sharding, simhash
 from ratingflow.sources.tables import read_table
 
 SHARDS = 16
+RANKED_DOCUMENTS_SQL = Path(__file__).with_name("lexical_search.sql").read_text(encoding="utf-8")
 
 
 def site_section() -> tuple[Column, Column]:
@@ -88,3 +90,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
     )
     return sharding.assign_shards(docs, "doc_id", SHARDS)
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of documents with fingerprints close to it."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-matching documents for every benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
