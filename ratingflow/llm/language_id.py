@@ -74,6 +74,10 @@ class LanguageModel:
         return weight_sums(texts, self.vocabulary, self.weights)
 
 
+#: Gives every text the undetermined language and the score 0.
+NO_MODEL = LanguageModel([UNDETERMINED], np.zeros(1, dtype=np.uint64), np.zeros((1, 1), dtype=np.float32))
+
+
 def fit(
     labelled: DataFrame,
     id_col: str = "doc_id",
@@ -88,13 +92,14 @@ def fit(
     The texts are picked by a hash of their ids, so repeated runs pick the same. Rows
     without a label or a letter are left out. Texts never reach the Spark driver, only the
     n-grams of about ``landmarks`` of them, and a number for each picked text and landmark.
+    Without any text to learn from, the model answers ``und`` to all.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")
     ).filter("label is not null")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
-        raise ValueError("no labelled rows to learn from")
+        return NO_MODEL
     wanted = F.lit(0.0)
     for label, count in counts.items():
         wanted = F.when(F.col("label") == label, min(1.0, per_language / count)).otherwise(wanted)
@@ -109,7 +114,7 @@ def fit(
     points = picked.filter(F.pmod(F.xxhash64("id", F.lit("landmark")), F.lit(1_000_000)) < share * 1_000_000)
     chosen = sorted(bytes(r["grams"]) for r in points.select("text").mapInPandas(pack, "grams binary").collect())
     if not chosen:
-        raise ValueError("no labelled texts with letters to learn from")
+        return NO_MODEL
     sets = [np.frombuffer(packed, dtype=np.uint64) for packed in chosen]
     vocabulary = distinct(np.concatenate(sets))
     presence = np.zeros((len(vocabulary), len(sets)), dtype=np.uint8)

@@ -78,7 +78,9 @@ def fit_text_model(
 ) -> TextModel:
     """Fit on about ``sample`` labelled documents, picked by a hash of the id.
 
-    Null labels are left out; of contradicting labels of one id the lower counts.
+    Null labels are left out; of contradicting labels of one id the lower counts. Where all
+    labels are the same, texts say nothing, and the share of good documents is that label's;
+    without labels it is one half.
     """
     labels = (
         labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -104,7 +106,8 @@ def fit_text_model(
     x = np.array([r["x"] for r in rows], dtype=np.float64).reshape(len(rows), FEATURES)
     y = np.array([r["label"] for r in rows], dtype=np.float64)
     if len(set(y)) < 2:
-        raise ValueError("labels of both kinds are needed")
+        prior = float(np.clip(y.mean(), 1e-6, 1 - 1e-6)) if len(y) else 0.5
+        return TextModel(np.zeros(FEATURES), np.ones(FEATURES), np.array([logit(prior)] + [0.0] * FEATURES), prior)
     model = TextModel(x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6), np.zeros(FEATURES + 1), float(y.mean()))
     design = np.hstack([np.ones((len(x), 1)), np.clip((x - model.mean) / model.scale, -8, 8)])
     for _ in range(rounds):  # Newton steps of ridge-penalised logistic regression
@@ -174,8 +177,7 @@ def score_quality(
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 bad) of some documents. Null and
     empty texts are scored by their site and the evidence of having no words. A null host
     or path is a site of its own. Equal rows get equal scores. Columns of ``docs`` with
-    these two names are replaced. An empty table gives an empty result, but there must be
-    labelled documents of both kinds. Texts are scored twice, for the sites' counts and
+    these two names are replaced. An empty table gives an empty result. Texts are scored twice, for the sites' counts and
     for the result, which costs less than keeping or shuffling them.
     """
     model = fit_text_model(docs, labels, id_col, text_col, label_col)

@@ -112,11 +112,13 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.withColumns({name: value.cast("double") for name, value in values.items()})
 
 
+def _label_counts(findings: DataFrame) -> dict[bool, int]:
+    return {r["is_secret"]: r["count"] for r in findings.groupBy("is_secret").count().collect()}
+
+
 def train(findings: DataFrame, per_kind: int = 20_000, trees: int = 30, depth: int = 8) -> RandomForestClassificationModel:
-    """A forest fitted on about ``per_kind`` findings of each label (``is_secret``)."""
-    counts = {r["is_secret"]: r["count"] for r in findings.groupBy("is_secret").count().collect()}
-    if set(counts) != {True, False}:
-        raise ValueError("labelled findings of both kinds are needed")
+    """A forest fitted on about ``per_kind`` findings of each label (``is_secret``); both labels must occur."""
+    counts = _label_counts(findings)
     share = F.when(F.col("is_secret"), per_kind / counts[True]).otherwise(per_kind / counts[False])
     picked = findings.filter(F.pmod(F.xxhash64("id", "word_no", "match_no"), F.lit(1_000_000)) < share * 1_000_000)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked)
@@ -140,8 +142,9 @@ def scan(
     ``labelled`` has earlier findings' ``id_col``, ``word_no`` (from 0, by white space),
     ``match_no`` (from 0, within the word; 0 where the column is missing) and ``is_secret``;
     null labels are left out. Null and empty texts have no findings, a null
-    path counts as empty, and repeated rows give repeated findings. Without any document
-    the result is empty, though labelled findings of both kinds are always needed.
+    path counts as empty, and repeated rows give repeated findings. Where all labels are
+    the same, all findings get that label: each is a secret with probability 1, or none is.
+    Without labelled findings or documents the result is empty.
     """
     found = stage(
         features(candidates(docs, id_col, text_col, path_col), common_words(docs, text_col)), "secret-candidates"
@@ -150,11 +153,15 @@ def scan(
     known = labelled.filter("is_secret is not null").select(
         F.col(id_col).alias("id"), "word_no", match_no.alias("match_no"), "is_secret"
     )
-    model = train(found.join(known.distinct(), ["id", "word_no", "match_no"]))
-    scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
+    findings = found.join(known.distinct(), ["id", "word_no", "match_no"])
+    kinds = set(_label_counts(findings))
+    if kinds == {True, False}:
+        scored = train(findings).transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
+        scored = scored.withColumn("likely", vector_to_array("probability")[1])
+    else:
+        scored = found.filter(F.lit(kinds == {True})).withColumn("likely", F.lit(1.0))
     return (
-        scored.withColumn("likely", vector_to_array("probability")[1])
-        .filter(F.col("likely") >= least_probability)
+        scored.filter(F.col("likely") >= least_probability)
         .select(
             F.col("id").alias(id_col), "word_no", "match_no", F.col("candidate").alias("secret"), F.col("likely").alias("probability")
         )
