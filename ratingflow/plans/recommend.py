@@ -66,20 +66,27 @@ def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -
     return df.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"))
 
 
+def cosine_pairs(rows: DataFrame, of: str, by: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``a, b, sim, common`` for every ordered pair of different ``of`` that share a ``by``.
+
+    ``common`` counts what they share. Ratings are divided by their owner's norm before
+    they are paired, so that the products of a pair add up to its similarity.
+    """
+    norms = rows.groupBy(of).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+    # Several ratings of one film by one user pair with all others alike, so their sum does.
+    sums = rows.groupBy(of, by).agg(F.sum("rating").alias("rating"))
+    shares = sums.join(norms, of).select(of, by, F.try_divide("rating", "norm").alias("share"))
+    half = (
+        salted_self_pairs(shares, by, of, "share", hot_rows)
+        .groupBy(F.col("left_id").alias("a"), F.col("right_id").alias("b"))
+        .agg(F.sum(F.col("left_value") * F.col("right_value")).alias("sim"), F.count(F.lit(1)).alias("common"))
+    )
+    return half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim", "common"))
+
+
 def user_similarity(rows: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``u1, u2, sim`` for every ordered pair of different users sharing a film."""
-    norms = rows.groupBy("user_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
-    pairs = salted_self_pairs(rows, "movie_id", "user_id", "rating", hot_rows)
-    dots = pairs.groupBy(F.col("left_id").alias("u1"), F.col("right_id").alias("u2")).agg(
-        F.sum(F.col("left_value") * F.col("right_value")).alias("dot")
-    )
-    n1 = norms.select(F.col("user_id").alias("u1"), F.col("norm").alias("n1"))
-    n2 = norms.select(F.col("user_id").alias("u2"), F.col("norm").alias("n2"))
-    half = dots.join(n1, "u1").join(n2, "u2").select(
-        "u1", "u2", F.try_divide(F.col("dot"), F.col("n1") * F.col("n2")).alias("sim")
-    )
-    mirrored = half.select(F.col("u2").alias("u1"), F.col("u1").alias("u2"), "sim")
-    return half.unionByName(mirrored)
+    return cosine_pairs(rows, "user_id", "movie_id", hot_rows).select(F.col("a").alias("u1"), F.col("b").alias("u2"), "sim")
 
 
 def top_neighbours(sim: DataFrame, top_n: int | None = 20) -> DataFrame:
@@ -123,7 +130,11 @@ def _als(rank: int = 10, reg: float = 0.1, max_iter: int = 10, seed: int = SPLIT
     )
 
 
-def _als_input(df: DataFrame) -> DataFrame:
+def _evaluator() -> RegressionEvaluator:
+    return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+
+
+def als_input(df: DataFrame) -> DataFrame:
     """ALS needs 32-bit ids; the ids here are promised to fit."""
     return df.withColumn("user", F.col("user_id").cast("int")).withColumn("item", F.col("movie_id").cast("int"))
 
@@ -216,7 +227,7 @@ def rec_cf_als_compare(spark: SparkSession, data_dir: str, top_n: int = 20, outp
     and ``rmse_shared``. CF predicts only users and films seen in train, which ALS predicts too.
     """
     out = output_dir or scratch_path(spark, "rec_cf_als_compare")
-    split = write_table(_als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
+    split = write_table(als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
     train = split.where(F.col("split") == "train")
     neighbours = write_table(top_neighbours(user_similarity(train), top_n), f"{out}/neighbours")
     als = write_table(
@@ -236,7 +247,7 @@ def rec_cf_als_compare(spark: SparkSession, data_dir: str, top_n: int = 20, outp
 def rec_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank-10 non-negative ALS fitted on train, scored on train and test; the model is saved."""
     out = output_dir or scratch_path(spark, "rec_als")
-    split = write_table(_als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
+    split = write_table(als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
     model = _als().fit(split.where(F.col("split") == "train"))
     model.write().save(f"{out}/model")
     scored = write_table(
@@ -252,6 +263,24 @@ def rec_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     return scored
 
 
+def tune_als(
+    train: DataFrame, ranks: Sequence[int] = RANK_GRID, regs: Sequence[float] = REG_GRID, folds: int = 4, parallelism: int = 4
+) -> tuple[ALSModel, list[tuple[int, float, float]]]:
+    """The best model, refitted on all of ``train``, and ``(rank, reg_param, rmse)`` of every candidate.
+
+    Folds come from a hash of each row, so they do not depend on data layout.
+    """
+    train = train.withColumn("fold", F.floor(uniform(SPLIT_SEED + 1, "user_id", "movie_id", "rating") * folds).cast("int"))
+    als = _als()
+    grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()
+    cv = CrossValidator(
+        estimator=als, estimatorParamMaps=grid, evaluator=_evaluator(), numFolds=folds, foldCol="fold",
+        parallelism=parallelism, seed=SPLIT_SEED,
+    )
+    fitted = cv.fit(train)
+    return fitted.bestModel, [(int(p[als.rank]), float(p[als.regParam]), float(m)) for p, m in zip(grid, fitted.avgMetrics)]
+
+
 def rec_als_tuning(
     spark: SparkSession,
     data_dir: str,
@@ -263,36 +292,17 @@ def rec_als_tuning(
 ) -> DataFrame:
     """Cross-validated grid over rank and regularization on train only; refits the best.
 
-    Folds come from a hash of each row, so they do not depend on data layout.
     The best candidate (lowest mean RMSE; ties to smaller rank, then smaller
     penalty, which is the grid order) is refitted on all train rows and scored
     on test; that RMSE is written next to the grid.
     """
     out = output_dir or scratch_path(spark, "rec_als_tuning")
-    split = write_table(_als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
-    train = split.where(F.col("split") == "train").withColumn(
-        "fold", F.floor(uniform(SPLIT_SEED + 1, "user_id", "movie_id", "rating") * folds).cast("int")
-    )
-    als = _als()
-    grid = ParamGridBuilder().addGrid(als.rank, list(ranks)).addGrid(als.regParam, list(regs)).build()
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=als,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=SPLIT_SEED,
-    )
-    fitted = cv.fit(train)
-    metrics = [
-        (int(pm[als.rank]), float(pm[als.regParam]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)
-    ]
+    split = write_table(als_input(warm_split(_interactions(spark, data_dir))), f"{out}/split")
+    best_model, metrics = tune_als(split.where(F.col("split") == "train"), ranks, regs, folds, parallelism)
     best = min(metrics, key=lambda t: (t[2], t[0], t[1]))
-    test_rmse = evaluator.evaluate(fitted.bestModel.transform(split.where(F.col("split") == "test")))
+    test_rmse = _evaluator().evaluate(best_model.transform(split.where(F.col("split") == "test")))
     log.info("best ALS rank=%s reg=%s cv_rmse=%s test_rmse=%s", best[0], best[1], best[2], test_rmse)
-    fitted.bestModel.write().save(f"{out}/best_model")
+    best_model.write().save(f"{out}/best_model")
     rows = [(r, g, m, (r, g) == best[:2]) for r, g, m in metrics]
     result = spark.createDataFrame(rows, "rank int, reg_param double, rmse double, is_best boolean")
     spark.createDataFrame([(best[0], best[1], test_rmse)], "rank int, reg_param double, test_rmse double").write.parquet(
