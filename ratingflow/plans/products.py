@@ -81,6 +81,17 @@ def search_like(named: DataFrame, pattern: str) -> DataFrame:
     return named.where(F.lower(F.col("title")).like(pattern))
 
 
+def search_products(correct: DataFrame, titled: DataFrame, pattern: str, path: str) -> DataFrame:
+    """``asin, title, avg_rating`` of the rated products whose title matches ``pattern``.
+
+    The matching titles are written to ``path`` first. They are few, so only their reviews
+    are averaged, and all others are dropped as they are read.
+    """
+    found = write_table(search_like(titled, pattern), path)
+    wanted = correct.join(found.select("asin").distinct(), "asin", "left_semi")
+    return named_ratings(wanted, found).select("asin", "title", "avg_rating")
+
+
 def search_contains(named: DataFrame, word: str) -> DataFrame:
     """Rows whose title contains ``word`` literally (case-sensitive), with a ``found`` flag."""
     return named.withColumn("found", F.col("title").contains(F.lit(word)))
@@ -174,8 +185,8 @@ def product_search(
 ) -> DataFrame:
     """Rated, titled products whose lower-cased title matches ``pattern``; written as CSV."""
     out = output_dir or scratch_path(spark, "product_search")
-    named = named_ratings(correct_reviews(_reviews(spark, data_dir)), titled_products(_meta(spark, data_dir)))
-    found = write_table(search_like(named, pattern).select("asin", "title", "avg_rating"), f"{out}/table")
+    reviews, titles = correct_reviews(_reviews(spark, data_dir)), titled_products(_meta(spark, data_dir))
+    found = write_table(search_products(reviews, titles, pattern, f"{out}/titles"), f"{out}/table")
     files.write_csv(found, f"{out}/csv")
     return found
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.operators.materialize import write_table
+from ratingflow.sources.files import read_csv_by_header
 from ratingflow.sources.tables import table_path
 
 # Offsets take the lower 44 bits of a delivery's id, the partition number the ones above.
@@ -27,19 +28,16 @@ def import_lines(spark: SparkSession, source: str, data_dir: str, name: str) ->
     return write_table(lines, table_path(data_dir, name))
 
 
-def _read_csv(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(header=True, quote='"', escape='"', enforceSchema=False).csv(source)
-
-
 def import_movies(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
     """Write the film catalogue (CSV with ``movieId,title,genres``) as table ``movies``."""
-    films = _read_csv(spark, source, "movieId long, title string, genres string")
+    films = read_csv_by_header(spark, source, {"movieId": "long", "title": "string", "genres": "string"})
     return write_table(films.withColumnRenamed("movieId", "movie_id"), table_path(data_dir, "movies"))
 
 
 def import_movie_ratings(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
     """Write ratings (CSV with ``userId,movieId,rating,timestamp`` in epoch seconds) as table ``movie_ratings``."""
-    ratings = _read_csv(spark, source, "userId long, movieId long, rating double, timestamp long").select(
+    columns = {"userId": "long", "movieId": "long", "rating": "double", "timestamp": "long"}
+    ratings = read_csv_by_header(spark, source, columns).select(
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
         "rating",
