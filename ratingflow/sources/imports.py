@@ -58,10 +58,24 @@ def kafka_feed(messages: DataFrame) -> DataFrame:
     )
 
 
+def subscribe(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """The messages of a Kafka topic from its first one on, as a stream.
+
+    ``servers`` lists addresses as ``host:port,...``. The Kafka connector must be on the class path.
+    """
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
+    return spark.readStream.format("kafka").options(**settings).load()
+
+
+def socket_lines(spark: SparkSession, host: str, port: int = 9999) -> DataFrame:
+    """The text lines that a socket sends, as a stream with the column ``value``."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def store_feed(messages: DataFrame, data_dir: str, checkpoint: str) -> StreamingQuery:
     """Append the Kafka messages available now to table ``post_stream``, which the stream jobs read file by file.
 
-    ``messages`` is a stream, such as ``spark.readStream.format("kafka")...load()``. Started
+    ``messages`` is a stream such as ``subscribe`` returns. Started
     again with the same ``checkpoint``, it goes on after the last message stored.
     """
     return (
