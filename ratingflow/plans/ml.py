@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.random import uniform
-from ratingflow.operators.materialize import write_table
+from ratingflow.operators.materialize import stage, write_table
 from ratingflow.operators.topk import top_k
 from ratingflow.session import scratch_path
 from ratingflow.sources.messages import labelled_messages, parse_messages
@@ -295,22 +295,27 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
         F.sum(F.col(label)).cast("double").alias("pos"),
         F.sum(1 - F.col(label)).cast("double").alias("neg"),
     )
-    desc = Window.orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_score.select(
-        "s", "pos", "neg", F.sum("pos").over(desc).alias("tp"), F.sum("neg").over(desc).alias("fp")
+    # Sums over the scores above: of all higher ranges of scores first, then within the range.
+    ranges = stage(per_score.repartitionByRange(F.desc("s")).withColumn("range", F.spark_partition_id()), "score-ranges")
+    higher = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
+        "range", F.coalesce(F.sum("p").over(higher), F.lit(0.0)).alias("p"), F.coalesce(F.sum("n").over(higher), F.lit(0.0)).alias("n")
     )
-    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    p_total = totals.select("P").scalar()
-    n_total = totals.select("N").scalar()
-    order = Window.orderBy(F.desc("s"))
+    within = Window.partitionBy("range").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = ranges.join(offsets, "range").select(
+        "pos", "neg", (F.col("p") + F.sum("pos").over(within)).alias("tp"), (F.col("n") + F.sum("neg").over(within)).alias("fp")
+    )
+    p_total = ranges.agg(F.sum("pos")).scalar()
+    n_total = ranges.agg(F.sum("neg")).scalar()
+    before = F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")
     curve = cum.select(
-        "s", "pos", "neg", "tp", "fp",
+        "pos", "neg", "tp", "fp",
         (F.col("tp") / p_total).alias("recall"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
     ).select(
         "*",
-        F.lag("recall", 1, 0.0).over(order).alias("prev_recall"),
-        F.coalesce(F.lag("precision", 1).over(order), F.col("precision")).alias("prev_precision"),
+        ((F.col("tp") - F.col("pos")) / p_total).alias("prev_recall"),
+        F.when(before > 0, (F.col("tp") - F.col("pos")) / F.nullif(before, F.lit(0.0))).otherwise(F.col("precision")).alias("prev_precision"),
     )
     return curve.agg(
         # ham rows at a score: spam strictly above beat them, spam at the same score tie.
