@@ -47,7 +47,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     suspects = probed.filter("maybe_repeated").select("id", "digest")
     groups = suspects.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    compared = suspects.join(groups, "digest").select("id", "digest", "keep_id", "group_size")
+    # Read from a table, so that Spark can split the rows of a text that is very frequent.
+    compared = suspects.join(stage(groups, "text-groups"), "digest").select("id", "digest", "keep_id", "group_size")
     return unique.unionByName(compared).select(
         F.col("id").alias(id_col),
         "keep_id",

@@ -2,7 +2,9 @@
 
 Texts are cut into sentences at line breaks and sentence ends. A long sentence is a unit;
 a short one is looked at with its neighbours, in runs that are just long enough, so that
-repeated passages go whatever their sentences' length. Every unit is normalised and
+repeated passages go whatever their sentences' length. A whole line is a unit as well, from
+a smaller length on: short sentences recur by chance, while a repeated line is mostly a
+notice or a menu. Every unit is normalised and
 hashed, digests are grouped over the whole corpus, the earliest ranked occurrence stays
 and every other one becomes a removal that keeps its place in the original text.
 """
@@ -34,17 +36,22 @@ def _size(words: list[str]) -> int:
     return max(len(words), (len(joined) + 7 * unspaced) // 16)
 
 
-def _units(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, length, digest) of each unit of ``min_words`` or more; case and white space don't count.
+def _units(text: str, min_words: int, min_line_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, length, digest) of each unit of ``min_words`` or more, and of each line of ``min_line_words``.
 
-    For a short sentence, these are the shortest runs that begin and that end with it. They
-    cover every sentence of any passage that is long enough.
+    Case and white space don't count. For a short sentence, these are the shortest runs that
+    begin and that end with it. They cover every sentence of any passage that is long enough.
     """
-    sentences = []
+    sentences, runs = [], {}
+    first = size = 0
     for match in SENTENCE.finditer(text):
         if words := match.group().lower().split():
             sentences.append((match.start(), match.end(), words, _size(words)))
-    runs = {}
+            size += sentences[-1][3]
+        if text[match.end() : match.end() + 1] in ("\n", ""):
+            if size >= min_line_words:
+                runs[first, len(sentences) - 1] = None
+            first, size = len(sentences), 0
     for i, (_, _, _, size) in enumerate(sentences):
         for step in (1, -1) if size < min_words else (1,):
             end, total = i, size
@@ -58,7 +65,7 @@ def _units(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
         yield start, sentences[last][1] - start, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
 
 
-def unit_digests(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+def unit_digests(docs: DataFrame, id_col: str, text_col: str, min_words: int, min_line_words: int) -> DataFrame:
     """``id``, ``start`` and ``length`` in characters, and ``digest`` of every unit."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     limit_text_batches(docs.sparkSession)
@@ -68,7 +75,7 @@ def unit_digests(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
         for batch in batches:
             kind, rows = batch.schema.field("id").type, []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                for unit in _units(text.as_py() or "", min_words):
+                for unit in _units(text.as_py() or "", min_words, min_line_words):
                     rows.append((key, *unit))
                     if len(rows) == UNITS_PER_BATCH:
                         yield _batch(rows, kind)
@@ -85,17 +92,20 @@ def _batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "digest"])
 
 
-def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 6) -> DataFrame:
+def repeated_units(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20, min_line_words: int = 15
+) -> DataFrame:
     """One row per unit to remove: ``id_col``, ``start``, ``length``, and the occurrence that stays
     (``kept_id``, ``kept_start``), which is the one with the smallest id, then offset.
 
-    Passages of fewer than ``min_words`` words are never removed; text without blanks is
-    measured by its characters. Units with short sentences may overlap others, also where
+    Passages of fewer than ``min_words`` words are only removed where they are whole lines of
+    ``min_line_words`` or more; text without blanks is measured by its characters. With
+    smaller values, texts that merely share a common sentence lose it. Units with short sentences may overlap others, also where
     they occur first; every removed word has an equal one earlier that stays. Null and empty texts have
     no units; rows that repeat both id and text have equal units at equal places, which
     all count as the one that stays. A null id ranks first.
     """
-    units = stage(unit_digests(docs, id_col, text_col, min_words), "text-units")
+    units = stage(unit_digests(docs, id_col, text_col, min_words, min_line_words), "text-units")
     repeated = (
         units.groupBy("digest")
         .agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("kept"))
@@ -103,7 +113,8 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("digest", "kept")
     )
     return (
-        units.join(repeated, "digest")
+        # Read from a table, so that Spark can split the rows of a digest that is very frequent.
+        units.join(stage(repeated, "repeated-digests"), "digest")
         .filter(~F.struct("id", "start").eqNullSafe(F.col("kept")))
         .select(
             F.col("id").alias(id_col),

@@ -85,7 +85,7 @@ def test_repeated_lines_keep_the_first_and_their_offsets(spark):
     line = "this line has more than six words in it."
     texts = [f"First one here.\n{line} End", f"Start. {line.upper()}\nRest of it", None, "", f"{line}\n{line}"]
     rows = docs(spark, texts)
-    removals = line_dedup.repeated_units(rows)
+    removals = line_dedup.repeated_units(rows, min_words=6, min_line_words=6)
     got = sorted((r["doc_id"], r["start"], r["length"], r["kept_id"], r["kept_start"]) for r in removals.collect())
     assert [(g[0], g[3], g[4]) for g in got] == [(1, 0, 16), (4, 0, 16), (4, 0, 16)]
     assert all(texts[g[0]][g[1] : g[1] + g[2]].strip().lower() == line for g in got)
