@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,6 +35,10 @@ WINDOW_TOKENS = 4
 SPLIT = re.compile(r"(?<=\w)(?=[ \n])")
 # White space as tokenizers see it; the four separator signs are none.
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# A word with the white space before it, or white space at the end.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Words are forgotten when they have more characters than this.
+KNOWN_CHARS = 4 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -61,18 +66,68 @@ def load_tokenizer(source: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> list[np.ndarray]:
-    """Token ids of each text, encoded in batches of bounded size."""
-    ids: list[np.ndarray] = []
-    batch: list[str] = []
-    size = 0
-    for text in texts:
-        if batch and size + len(text) > BATCH_CHARS:
-            ids += [np.array(e.ids, dtype=np.int32) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            batch, size = [], 0
-        batch.append(text)
-        size += len(text)
-    return ids + [np.array(e.ids, dtype=np.int32) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+@lru_cache(maxsize=2)
+def token_bytes(source: str) -> pa.Array:
+    """The bytes that each token id stands for, and an empty entry at the end for unknown ids.
+
+    A vocabulary writes every byte as one visible sign: printable Latin-1 signs stand for
+    themselves, and the other bytes, in order, for the signs from U+0100.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    sign = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = load_tokenizer(source).get_vocab(with_added_tokens=True)
+    table = [b""] * (max(vocabulary.values(), default=-1) + 2)
+    for token, number in vocabulary.items():
+        table[number] = bytes(sign[s] for s in token) if all(s in sign for s in token) else token.encode()
+    return pa.array(table, pa.binary())
+
+
+def _text(tokenizer: Tokenizer, joined: bytes, ids: pa.ListScalar) -> str:
+    try:
+        return joined.decode()
+    except UnicodeDecodeError:
+        return tokenizer.decode(ids.as_py(), skip_special_tokens=False)
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the words, most of which come again and again.
+
+    A tokenizer always splits a text where white space follows something else, so a word with
+    the white space before it has the same tokens wherever it stands.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+        self._chars = 0
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of each text, encoded in batches of bounded size."""
+        ids: list[np.ndarray] = []
+        batch: list[list[str]] = []
+        size = 0
+        for text in texts:
+            if batch and size + len(text) > BATCH_CHARS:
+                ids += self._encode(batch)
+                batch, size = [], 0
+            batch.append(WORD.findall(text))
+            size += len(text)
+        return ids + self._encode(batch)
+
+    def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        if self._chars > KNOWN_CHARS:
+            self._known, self._chars = {}, 0
+        new = list(set().union(*texts).difference(self._known))
+        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self._known[word] = np.array(encoded.ids, dtype=np.int32).tobytes()
+            self._chars += len(word)
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype=np.int32) for words in texts]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(source: str) -> WordEncoder:
+    return WordEncoder(load_tokenizer(source))
 
 
 def cut(tokenizer: Tokenizer, text: str, limit: int = PIECE_CHARS) -> list[tuple[str, bool]]:
@@ -167,9 +222,12 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = load_tokenizer(source.value)
+            encoder = word_encoder(source.value)
             for texts in batches:
-                yield pa.array(encode_texts(tokenizer, (text.as_py() for text in texts)), pa.list_(pa.int32()))
+                ids = encoder.encode(text.as_py() for text in texts)
+                offsets = np.cumsum([0, *map(len, ids)])
+                values = np.concatenate(ids) if ids else np.array([], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -213,13 +271,24 @@ class BpeCodec:
         return numbered.join(encoded, row).select(*docs.columns, name)
 
     def decode(self, ids: Column) -> Column:
-        """The text of an array of token ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
+        """The text of an array of token ids, special tokens included; bytes that aren't UTF-8 become U+FFFD.
+
+        Ids that the tokenizer doesn't know are left out.
+        """
         source = self._source
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = load_tokenizer(source.value)
+            table = token_bytes(source.value)
             for rows in batches:
-                yield pa.array((tokenizer.decode(row.as_py(), skip_special_tokens=False) for row in rows), pa.string())
+                ids = rows.flatten().to_numpy()
+                known = np.where((ids >= 0) & (ids < len(table) - 1), ids, len(table) - 1)
+                offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy())])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), table.take(pa.array(known))), b"")
+                try:
+                    yield texts.cast(pa.string())
+                except pa.ArrowInvalid:
+                    yield pa.array((_text(tokenizer, text.as_py(), row) for text, row in zip(texts, rows, strict=True)), pa.string())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))

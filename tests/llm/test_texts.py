@@ -183,3 +183,14 @@ def test_forest_drops_false_positives(spark):
     labelled = spark.createDataFrame(labels[:80], "doc_id long, word_no int, is_secret boolean")
     found = {r["doc_id"] for r in secret_scan.scan(table, labelled).collect()}
     assert found == {i for i, _, secret in labels if secret}
+
+
+def test_decoding_any_ids_equals_the_librarys(spark, tokenizer_json):
+    tokenizer = bpe.load_tokenizer(tokenizer_json)
+    size = tokenizer.get_vocab_size()
+    rng = random.Random(9)
+    rows = [[], [size + 7, -1], list(range(size))] + [[rng.randrange(size + 2) for _ in range(rng.randint(1, 9))] for _ in range(300)]
+    table = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "id int, ids array<int>")
+    decoded = bpe.BpeCodec(spark, tokenizer_json).decode(F.col("ids"))
+    for row in table.select("id", decoded.alias("text")).collect():
+        assert row["text"] == tokenizer.decode([i for i in rows[row["id"]] if 0 <= i < size], skip_special_tokens=False)
