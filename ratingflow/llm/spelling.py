@@ -43,28 +43,25 @@ def _rotated_neighbours(counts: DataFrame) -> DataFrame:
     at = F.col("at")
     before = F.substr("word", F.lit(1), at)
     turned = counts.select("word", "n", F.explode(F.sequence(F.lit(0), F.char_length("word"))).alias("at"))
-    nothing = F.lit("")
-    whole = turned.select("word", "n", F.concat(F.substr("word", at + 1), F.lit(END), before).alias("prefix"), nothing.alias("last"), nothing.alias("next"))
+    whole = turned.select(F.concat(F.substr("word", at + 1), F.lit(END), before).alias("prefix"), F.lit("").alias("last"), "n")
     skipped = turned.filter(at < F.char_length("word")).select(
-        "word",
-        "n",
-        F.concat(F.substr("word", at + 2), F.lit(END), before).alias("prefix"),
-        F.substr("word", at + 1, F.lit(1)).alias("last"),
-        F.substr("word", at + 2, F.lit(1)).alias("next"),
+        F.concat(F.substr("word", at + 2), F.lit(END), before), F.substr("word", at + 1, F.lit(1)), "n"
     )
     group = Window.partitionBy("prefix")
     scan = group.orderBy("last")
-    rank = _rank(F.col("n"), F.col("word"))
+    # Only rotations are shuffled; turned back, they give the word again.
+    word = F.concat(F.substring_index("prefix", END, -1), "last", F.substring_index("prefix", END, 1))
+    rank = _rank(F.col("n"), word)
     longer = F.col("last") != ""
     # Dropping any of several equal signs in a row gives the same word; only the last of them counts.
-    counted = longer & (F.col("last") != F.col("next"))
+    counted = longer & ~F.startswith("prefix", "last")
     others = F.least(
         F.min(rank).over(scan.rowsBetween(Window.unboundedPreceding, -1)), F.min(rank).over(scan.rowsBetween(1, Window.unboundedFollowing))
     )
     replaced = F.count_if(longer).over(group) - 1
     shortened = F.when(counted, F.count_if(~longer).over(group)).otherwise(0)
     near = F.when(longer, replaced + shortened).otherwise(F.count_if(counted).over(group))
-    return whole.union(skipped).select("word", near.alias("near"), others.alias("best"))
+    return whole.union(skipped).select(word.alias("word"), near.alias("near"), others.alias("best"))
 
 
 def _halved_neighbours(counts: DataFrame, rotated_length: int) -> DataFrame:
