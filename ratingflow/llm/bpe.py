@@ -38,7 +38,7 @@ WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 # A word with the white space before it, or white space at the end.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Words are forgotten when they have more characters than this.
-KNOWN_CHARS = 4 << 20
+KNOWN_CHARS = 2 << 20
 
 
 def read_tokenizer(path: str) -> str:
