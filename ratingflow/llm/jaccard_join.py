@@ -6,9 +6,10 @@ similarity of their sets is high enough. Texts with equal sets are handled as on
 The join works on MinHash sketches. Every run deals the texts into buckets by randomly
 chosen tokens of their sketches: similar texts share about one chosen token, others
 hardly ever. Buckets that are still large are dealt again by further tokens; small ones
-are compared all with all. Enough runs are made to find nearly every similar pair. The
-candidates form groups, and within each group the texts themselves are compared
-exactly, in blocks.
+are compared all with all. Enough runs are made to find nearly every similar pair. Only
+rows whose signatures agree become candidates, so that pages of one template don't end up
+together. The candidates form groups, and within each group the texts themselves are
+compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from ratingflow.operators.materialize import stage
 
 SHINGLE = 5
 SKETCH = 64
+BINS = 256
 SMALL_BUCKET = 16
 LEVELS = 4
 BLOCK = 1024
@@ -69,19 +71,39 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return (smallest >> np.uint64(32)).astype(np.uint32)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``BINS`` equal ranges of hashes, one byte of the smallest hash of the sorted set in it; 0 if there is none."""
+    found = np.zeros(BINS, dtype=np.uint8)
+    bins, first = np.unique(shingles // np.uint64((1 << 64) // BINS), return_index=True)
+    found[bins.astype(np.int64)] = _mix(shingles[first]) % np.uint64(255) + np.uint64(1)
+    return found
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of sets by their signatures: the share of equal bins among those in use."""
+    used = (a | b) > 0
+    return ((a == b) & used).sum(axis=-1) / np.maximum(used.sum(axis=-1), 1)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, sketches = [], []
+        digests, sketches, signatures = [], [], []
         for text in batch.column("text"):
             shingles = shingle_set(text.as_py())
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             sketches.append(sketch(shingles).tobytes())
-        columns = [batch.column("id"), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "sketch"])
+            signatures.append(signature(shingles).tobytes())
+        columns = [batch.column("id"), *(pa.array(values, pa.binary()) for values in (digests, sketches, signatures))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "sketch", "signature"])
+
 
+def _matrix(values: pd.Series, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(values), dtype=kind).reshape(len(values), -1)
 
-def _matrix(sketches: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches), dtype=np.uint32).reshape(len(sketches), SKETCH)
+
+def _least_estimate(least: float) -> float:
+    """An estimate that hardly any pair of similarity ``least`` falls below."""
+    return least - 3 * math.sqrt(least * (1 - least) / BINS)
 
 
 def _deal(least: float):
@@ -115,22 +137,99 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
 
 
 def _similar_in_bucket(least: float):
-    """Pairs within each small bucket whose sketches agree in nearly the share of places that is asked for."""
-    slack = 3 * math.sqrt(least * (1 - least) / SKETCH)
+    """Pairs within each small bucket that are similar by their signatures."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, ["bucket"]):
-            bucket, ids, values = batch["bucket"].to_numpy(), batch["id"].to_numpy(), _matrix(batch["sketch"])
+            bucket, ids, values = batch["bucket"].to_numpy(), batch["id"].to_numpy(), _matrix(batch["signature"], np.uint8)
             for step in range(1, SMALL_BUCKET):
                 pairs = np.nonzero(bucket[:-step] == bucket[step:])[0]
                 if not len(pairs):
                     break
-                pairs = pairs[(values[pairs] == values[pairs + step]).mean(axis=1) >= least - slack]
+                pairs = pairs[similarity(values[pairs], values[pairs + step]) >= _least_estimate(least)]
                 yield pd.DataFrame({"a": ids[pairs], "b": ids[pairs + step]})
 
     return compare
 
 
+def _tie_to_first(least: float):
+    """Tells for each row of a large bucket whether it is similar to the bucket's first one."""
+
+    def tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = similarity(_matrix(batch["signature"], np.uint8), _matrix(batch["first_signature"], np.uint8))
+            yield batch.drop(columns="first_signature").assign(tied=near >= _least_estimate(least))
+
+    return tie
+
+
+def _search_blocks(least: float):
+    """Pairs that connect a block of sought rows with the similar ones in a part of their bucket, at most one for each row."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = ["bucket", "block", "part"]
+        for batch in whole_groups(batches, keys):
+            for _, group in batch.groupby(keys, sort=False):
+                sought, rows = group[group["sought"]], group[~group["sought"]]
+                if sought.empty or rows.empty:
+                    continue
+                values = _matrix(rows["signature"], np.uint8)
+                near = np.stack([similarity(v, values) for v in _matrix(sought["signature"], np.uint8)]) >= _least_estimate(least)
+                label, none = np.arange(len(rows)), len(rows)
+                while True:  # the smallest place reachable over similar rows
+                    lowest = np.where(near, label, none).min(axis=1)
+                    lower = np.minimum(label, np.where(near, lowest[:, None], none).min(axis=0))
+                    if (lower == label).all():
+                        break
+                    label = lower
+                ids, found = rows["id"].to_numpy(), lowest < none
+                yield pd.DataFrame({"a": sought["id"].to_numpy()[found], "b": ids[lowest[found]]})
+                yield pd.DataFrame({"a": ids, "b": ids[label]}).query("a != b")
+
+    return search
+
+
+def _connect_large(large: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect the similar rows of ``large`` buckets (``bucket``, ``id``, ``size``, ``first``).
+
+    Rows similar to their bucket's first one are tied to it and need no comparison with one
+    another. Only the others are sought in the whole bucket, block by block.
+    """
+    kind = dict(sets.dtypes)["id"]
+    signatures = sets.select("id", "signature")
+    firsts = signatures.toDF("first", "first_signature")
+    rows = stage(
+        large.join(signatures, "id")
+        .join(firsts, "first")
+        .select("bucket", "id", "first", "size", "signature", "first_signature")
+        .mapInPandas(_tie_to_first(least), f"bucket long, id {kind}, first {kind}, size long, signature binary, tied boolean"),
+        "large-buckets",
+    )
+    ties = rows.filter("tied and id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    loose = stage(rows.filter("not tied").groupBy("bucket").agg(F.count("*").alias("loose")), "loose-rows")
+    last_part, last_block = (F.ceil(F.col(c) / BLOCK) - 1 for c in ("size", "loose"))
+    zero, place = F.lit(0).cast("long"), F.xxhash64("id")
+    rows = rows.join(loose, "bucket")
+    sought = rows.filter("not tied").select(
+        "bucket",
+        F.pmod(place, last_block + 1).alias("block"),
+        F.explode(F.sequence(zero, last_part)).alias("part"),
+        F.lit(True).alias("sought"),
+        "id",
+        "signature",
+    )
+    searched = rows.select(
+        "bucket",
+        F.explode(F.sequence(zero, last_block)).alias("block"),
+        F.pmod(place, last_part + 1).alias("part"),
+        F.lit(False).alias("sought"),
+        "id",
+        "signature",
+    )
+    blocks = sought.union(searched).repartition("bucket", "block", "part").sortWithinPartitions("bucket", "block", "part")
+    return ties.union(blocks.mapInPandas(_search_blocks(least), f"a {kind}, b {kind}"))
+
+
 def runs_needed(least: float, recall: float) -> int:
     """How many runs find a pair of similarity ``least`` with a chance of ``recall``, if it is settled at the last level.
 
@@ -149,10 +248,10 @@ def runs_needed(least: float, recall: float) -> int:
 
 
 def candidate_pairs(sets: DataFrame, least: float, recall: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect nearly all similar ``sets`` (``id``, ``sketch``).
+    """Pairs ``a``, ``b`` that connect nearly all similar ``sets`` (``id``, ``sketch``, ``signature``).
 
-    A bucket that stays large after all levels holds texts that agree wherever they were
-    tried; its rows are all paired with its first one instead of with each other.
+    A bucket that stays large after all levels holds many near copies, or pages of one
+    template. Its near copies are paired with its first row instead of with each other.
     """
     runs = runs_needed(least, recall)
     kind = dict(sets.dtypes)["id"]
@@ -163,14 +262,14 @@ def candidate_pairs(sets: DataFrame, least: float, recall: float) -> DataFrame:
         dealt = stage(start.select("bucket", "id", "sketch").mapInPandas(_deal(least), schema), "buckets")
         sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).filter("size > 1")
         shared = stage(dealt.join(sizes, "bucket"), "shared-buckets")
-        small = shared.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "id").join(sets, "id")
-        compared = small.select("bucket", "id", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+        small = shared.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "id").join(sets.select("id", "signature"), "id")
+        compared = small.select("bucket", "id", "signature").repartition("bucket").sortWithinPartitions("bucket")
         pairs.append(compared.mapInPandas(_similar_in_bucket(least), f"a {kind}, b {kind}"))
         large = shared.filter(F.col("size") > SMALL_BUCKET)
         if large.isEmpty():
             break
         if level == LEVELS:
-            pairs.append(large.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+            pairs.append(_connect_large(large, sets, least))
         start = large.select("bucket", "id").join(sets, "id")
     found = pairs[0]
     for more in pairs[1:]:
@@ -236,14 +335,14 @@ def similar_texts(
     limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    sketches = stage(texts.mapInArrow(_sketches, f"id {kind}, digest binary, sketch binary"), "sketches")
+    sketches = stage(texts.mapInArrow(_sketches, f"id {kind}, digest binary, sketch binary, signature binary"), "sketches")
     sets = stage(
         sketches.filter("digest is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.max("sketch").alias("sketch")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.max("sketch").alias("sketch"), F.max("signature").alias("signature")),
         "text-sets",
     )
-    groups = connected_components(candidate_pairs(sets.select("id", "sketch"), least, recall))
+    groups = connected_components(candidate_pairs(sets.select("id", "sketch", "signature"), least, recall))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = stage(
         groups.withColumnRenamed("node", "id").join(sizes, "component").join(sets.select("id", "copies"), "id"), "group-members"
