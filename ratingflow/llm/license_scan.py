@@ -3,70 +3,57 @@
 Sentences are normalised and looked up among known licence sentences. What is left of a
 document is a short sequence of sentence identifiers, and a licence is found where that
 sequence contains one of the licence's ordered rules.
+
+``licenses.json`` holds the sentences of licence texts and file headers with their rules.
+One-line notices ("Released under the MIT License.") and SPDX tags are made from the
+licences' names.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of licence notices and texts, by identifier.
+KNOWN = json.loads(Path(__file__).with_name("licenses.json").read_text(encoding="utf-8"))
+# How a one-line notice may begin; the licence's name follows.
+NOTICES = {
+    "licensed": "Licensed under",
+    "released": "Released under",
+    "distributed": "Distributed under",
+    "work": "This work is licensed under",
+    "project": "This project is licensed under",
+    "software": "This software is licensed under",
+    "code": "This code is licensed under",
+}
+# Sentences by identifier.
 SENTENCES = {
-    "apache2-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache2-notice-long": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    "apache2-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "mit-notice": "Released under the MIT License.",
-    "mit-notice-licensed": "Licensed under the MIT License.",
-    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
-    "cc-by-nc4-notice": "Licensed under CC BY-NC 4.0.",
-    "cc-by4-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa4-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc4-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "cc-by4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-sa4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "cc0-notice": "Released under CC0 1.0.",
+    **KNOWN["sentences"],
+    **{f"{name['id']}-{key}": f"{start} {name['text']}." for name in KNOWN["names"] for key, start in NOTICES.items()},
+    **{f"spdx-{license}": f"SPDX-License-Identifier: {license}" for license in KNOWN["spdx"]},
 }
 # (licence, sentence identifiers that must follow one another in this order)
 RULES = [
-    ("Apache-2.0", ["apache2-notice"]),
-    ("Apache-2.0", ["apache2-notice-long"]),
-    ("Apache-2.0", ["apache2-notice-long", "apache2-copy"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-licensed"]),
-    ("MIT", ["mit-grant", "mit-condition"]),
-    ("ISC", ["isc-grant"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-no-warranty"]),
-    ("MPL-2.0", ["mpl2-notice"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc4-notice"]),
-    ("CC-BY-4.0", ["cc-by4-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa4-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc4-work"]),
-    ("CC-BY-4.0", ["cc-by4-work"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa4-work"]),
-    ("CC0-1.0", ["cc0-notice"]),
+    *[(rule["license"], rule["sentences"]) for rule in KNOWN["rules"]],
+    *[(name["license"], [f"{name['id']}-{key}"]) for name in KNOWN["names"] for key in NOTICES],
+    *[(license, [f"spdx-{license}"]) for license in KNOWN["spdx"]],
 ]
 # Every known sentence holds one of these, so texts without any need no splitting.
-MARKERS = ("licen", "permission", "redistribut", "warranty", "copyright", "released under")
+MARKERS = ("licen", "permission", "distribut", "warranty", "copyright", "released under", "public domain", "advertising")
 # Comment signs at the start of a line, and line breaks that are surely inside a sentence.
 COMMENT_SIGN = r"(?m)^[ \t]*(?:#+|\*+|//+|--)[ \t]*"
 WRAP = r"(?<![.:;!?\s])[ \t]*\r?\n[ \t]*(?=[a-z(\"])"
+# A tag ends with its licence, though code may follow on the next line.
+SPDX_TAG = r"(SPDX-License-Identifier:\s*[\w.+-]+)"
 # A sentence may end at its closing sign; "v. 2" doesn't end one.
 SENTENCE_END = r"(?<=[^\s][^\s][.:;!?])\s+"
 # The number of a list item, as in "1. Redistributions" or "(a) Redistributions".
-ITEM_NUMBER = r"(?:(?:\d{1,2}|[ivx]{1,4}|[a-z]) )?"
+ITEM_NUMBER = r"(?<=\n)(\d{1,2}|[ivx]{1,4}|[a-z]) "
+# Known sentences are looked up by so many first words, and must have as many.
+FIRST_WORDS = 3
 
 
 def normalised(sentence: str) -> str:
@@ -74,21 +61,57 @@ def normalised(sentence: str) -> str:
     return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` needs it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def text_pieces(text: Column) -> Column:
+    """The normalised pieces of a text between line breaks, sentence ends and list numbers."""
+    tagged = F.regexp_replace(F.regexp_replace(text, COMMENT_SIGN, ""), SPDX_TAG, "$1. ")
+    words = F.regexp_replace(tagged, WRAP, " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(words, SENTENCE_END, "\n")), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.concat(F.lit("\n"), words), r" ?\n[ \n]*", "\n")
+    return F.split(F.trim(F.regexp_replace(words, ITEM_NUMBER, "$1\n")), r"\n")
+
+
 def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     """The identifiers of the known sentences in a text, in its order.
 
-    A known sentence starts and ends where the text has a line break or a sentence's end,
-    and may run over others: lines are wrapped anywhere, and ";" or ":" may be inside it.
+    A known sentence starts and ends with a piece of the text and may run over several:
+    lines are wrapped anywhere, and ";" or ":" may be inside it. Of several that start at
+    one place, the longest counts. Pieces are looked up by their first words in a hash
+    set, so the time for a text hardly depends on the number of sentences.
     """
-    keys = {normalised(s): key for key, s in sentences.items()}
-    known = F.create_map(*[F.lit(v) for pair in keys.items() for v in pair])
-    # Longer ones first: some sentences begin like a shorter one.
-    choices = "|".join(s.replace(" ", r"[ \n]") for s in sorted(keys, key=len, reverse=True))
-    words = F.regexp_replace(F.regexp_replace(text, COMMENT_SIGN, ""), WRAP, " ")
-    words = F.regexp_replace(F.lower(F.regexp_replace(words, SENTENCE_END, "\n")), r"[^\p{L}\p{N}\n]+", " ")
-    words = F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
-    found = F.regexp_extract_all(words, F.lit(rf"\n{ITEM_NUMBER}({choices})(?=\n)"), F.lit(1))
-    return F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
+    known: dict[str, list[dict[str, str]]] = {}
+    for key, words in sorted(((key, normalised(s)) for key, s in sentences.items()), key=lambda s: -len(s[1])):
+        known.setdefault(" ".join(words.split()[:FIRST_WORDS]), []).append({"words": words, "key": key})
+    by_first_words = F.from_json(F.lit(json.dumps(known)), "map<string, array<struct<words: string, key: string>>>")
+    most_words = max(len(normalised(s).split()) for s in sentences.values())
+    most_chars = max(len(normalised(s)) for s in sentences.values())
+
+    # Single pieces are read here, as slice() copies the whole array each time.
+    def first_words(pieces: Column, place: Column) -> Column:
+        return F.substring_index(F.concat_ws(" ", *[F.get(pieces, place + i) for i in range(FIRST_WORDS)]), " ", FIRST_WORDS)
+
+    def longest_known(pieces: Column, place: Column) -> Column:
+        # No piece is empty, so as many pieces as words hold the longest sentence.
+        next_pieces = F.transform(F.sequence(place, place + most_words - 1), lambda i: F.get(pieces, i))
+        following = F.substring(F.concat(F.array_join(next_pieces, "\n"), F.lit("\n")), 1, most_chars + 1)
+        return F.get(
+            F.filter(
+                by_first_words[first_words(pieces, place)],
+                lambda s: F.translate(following, "\n", " ").startswith(s.words)
+                & (F.substring(following, F.length(s.words) + 1, F.lit(1)) == "\n"),
+            ),
+            F.lit(0),
+        ).key
+
+    def all_known(pieces: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: first_words(pieces, i).isin(list(known)))
+        return F.array_compact(F.transform(places, lambda i: longest_known(pieces, i)))
+
+    return once(text_pieces(text), all_known)
 
 
 def scan_licenses(
@@ -103,8 +126,11 @@ def scan_licenses(
     ``sentence_ids`` is the matched rule. Where one matched rule is part of another, only
     the longer one counts. Case, punctuation, comment signs, list numbers and line wrapping
     don't matter. Null and empty texts have no licence; every one of several equal rows gets
-    its own result. Own ``sentences`` must each hold one of ``MARKERS``. No row is
-    shuffled: each text is matched where it is read.
+    its own result. Own ``sentences`` must each hold one of ``MARKERS`` and at least three
+    words, and none may end with another one that starts with a capital letter. No row is
+    shuffled: each text is matched where it is read. A copy of a GNU licence doesn't say
+    whether later versions may be used, so it is reported without "only" or "or later". Of
+    several licences in one SPDX tag, the first is reported.
     """
     text = F.col(text_col)
     lower = F.lower(text)
@@ -115,18 +141,19 @@ def scan_licenses(
     def chain(ids: list[str]) -> str:
         return "|" + "|".join(ids) + "|"
 
-    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(chain(ids)).alias("chain")) for name, ids in rules])
-    sequence = F.concat(F.lit("|"), F.array_join("ids", "|"), F.lit("|"))
+    table = F.from_json(
+        F.lit(json.dumps([{"license": name, "chain": chain(ids)} for name, ids in rules])),
+        "array<struct<license: string, chain: string>>",
+    )
+    sequence = F.concat(F.lit("|"), F.array_join(sentence_ids(text, sentences), "|"), F.lit("|"))
+    matched = once(sequence, lambda ids: F.filter(table, lambda r: ids.contains(r.chain)))
+    longest = once(
+        matched,
+        lambda rules: F.filter(rules, lambda r: ~F.exists(rules, lambda o: (o.chain != r.chain) & o.chain.contains(r.chain))),
+    )
     return (
         docs.filter(marked)
-        .select(F.col(id_col).alias("id"), sentence_ids(text, sentences).alias("ids"))
-        .filter(F.size("ids") > 0)
-        .withColumn("matched", F.filter(table, lambda r: sequence.contains(r.chain)))
-        .withColumn(
-            "longest",
-            F.filter("matched", lambda r: ~F.exists("matched", lambda o: (o.chain != r.chain) & o.chain.contains(r.chain))),
-        )
-        .select("id", F.explode("longest").alias("rule"))
+        .select(F.col(id_col).alias("id"), F.explode(longest).alias("rule"))
         .select(
             F.col("id").alias(id_col),
             F.col("rule.license").alias("license"),
