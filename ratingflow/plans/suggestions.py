@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.materialize import write_table
 from ratingflow.operators.topk import top_n_per_group
-from ratingflow.plans.recommend import als_input, cf_predict, cosine_pairs, interactions, rmse, top_neighbours, tune_als, user_similarity, warm_split
+from ratingflow.plans.recommend import als_input, cf_predict, cosine_pairs, interactions, nearest_users, rmse, tune_als, warm_split
 from ratingflow.session import scratch_path
 from ratingflow.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def rec_film_recommendations(
     out = output_dir or scratch_path(spark, "rec_film_recommendations")
     movies, ratings = _rated_films(spark, data_dir)
     train = write_table(interactions(movies, ratings), f"{out}/interactions")
-    neighbours = write_table(top_neighbours(user_similarity(train), top_n), f"{out}/neighbours")
+    neighbours = write_table(nearest_users(train, top_n), f"{out}/neighbours")
     best = top_n_per_group(candidate_scores(train, neighbours, ratings), ["user_id"], _order(), n)
     return best.join(movies.select("movie_id", "title"), "movie_id").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "prediction", "neighbour_rows"
@@ -90,7 +90,7 @@ def rec_holdout_ranks(spark: SparkSession, data_dir: str, top_n: int = NEIGHBOUR
     rows = write_table(interactions(movies, ratings), f"{out}/interactions")
     hidden = write_table(latest_films(rows, ratings), f"{out}/hidden")
     train = write_table(rows.join(hidden, ["user_id", "movie_id"], "left_anti"), f"{out}/train")
-    neighbours = write_table(top_neighbours(user_similarity(train), top_n), f"{out}/neighbours")
+    neighbours = write_table(nearest_users(train, top_n), f"{out}/neighbours")
     rated = ratings.join(hidden, ["user_id", "movie_id"], "left_anti")
     scores = write_table(candidate_scores(train, neighbours, rated), f"{out}/scores")
     place = F.struct(-F.round("prediction", 6), -F.col("neighbour_rows"), F.col("movie_id"))
@@ -136,7 +136,7 @@ def rec_cf_vs_als(spark: SparkSession, data_dir: str, top_n: int = NEIGHBOURS, o
     out = output_dir or scratch_path(spark, "rec_cf_vs_als")
     split = write_table(als_input(warm_split(interactions(*_rated_films(spark, data_dir)))), f"{out}/split")
     train, test = (split.where(F.col("split") == s) for s in ("train", "test"))
-    neighbours = write_table(top_neighbours(user_similarity(train), top_n), f"{out}/neighbours")
+    neighbours = write_table(nearest_users(train, top_n), f"{out}/neighbours")
     by_cf = cf_predict(test, train, neighbours).where(F.col("prediction").isNotNull())
     by_cf = write_table(by_cf.select("user_id", "movie_id", "rating", F.col("prediction").alias("cf_prediction")), f"{out}/cf")
     model, _ = tune_als(train)
