@@ -1,10 +1,10 @@
 """Exact nearest neighbours of embedding vectors by cosine similarity.
 
 All pairs are scored, but never materialized as rows: vectors are hashed into
-``blocks`` groups, every (query block, candidate block) pair becomes one task
-that multiplies the two normalized blocks with NumPy and keeps only each
-query's best ``n``; a final ranking merges the ``blocks * n`` candidates per
-vector. Each vector is copied ``2 * blocks`` times, and a task holds two blocks.
+blocks, and each pair of blocks is one task that keeps only every vector's best ``n``
+in the other block. A final ranking merges these. A task first multiplies the blocks in
+single precision, which leaves a few candidates per vector, and scores those in double
+precision. Each vector is copied once per block, and a task holds two blocks.
 """
 
 from __future__ import annotations
@@ -13,40 +13,77 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.topk import top_n_per_group
 from ratingflow.sources.tables import read_table
 
-# Vectors per block: a task multiplies two blocks of this size.
-DEFAULT_BLOCK_ROWS = 4096
+# Vectors per block at most; few vectors still make LEAST_BLOCKS blocks.
+DEFAULT_BLOCK_ROWS = 65_536
+LEAST_BLOCKS = 8
 
 _PAIR_SCHEMA = "vec_id long, neighbour_id long, similarity double"
+# More than single precision can be off for unit vectors of some thousand dimensions.
+_MARGIN = 1e-4
+_STRIP_ROWS = 64
+_GROUPS = 512
+_PIECE = 50_000
 
 
-def _best_in_block(n: int):
-    def score(_key, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"vec_id": [], "neighbour_id": [], "similarity": []})
-        q = np.vstack(queries["unit"].to_numpy()).astype(np.float64)
-        c = np.vstack(candidates["unit"].to_numpy()).astype(np.float64)
-        qid = queries["vec_id"].to_numpy()
-        cid = candidates["vec_id"].to_numpy()
-        sims = q @ c.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        k = min(n, len(cid))
-        out_q, out_c, out_s = [], [], []
-        # Order candidates by id once so a stable sort on -similarity breaks ties by id.
-        order = np.argsort(cid, kind="stable")
-        sims, cid_sorted = sims[:, order], cid[order]
-        for row in range(len(qid)):
-            best = np.argsort(-sims[row], kind="stable")[:k]
-            keep = best[np.isfinite(sims[row, best])]
-            out_q.extend([qid[row]] * len(keep))
-            out_c.extend(cid_sorted[keep].tolist())
-            out_s.extend(sims[row, keep].tolist())
-        return pd.DataFrame({"vec_id": out_q, "neighbour_id": out_c, "similarity": out_s})
+def _close_pairs(queries: np.ndarray, candidates: np.ndarray, most: int):
+    """Positions of pairs that include every query's ``most`` best candidates, for one strip of queries at a time."""
+    groups = min(_GROUPS, len(candidates))
+    depth = len(candidates) // groups
+    for start in range(0, len(queries), _STRIP_ROWS):
+        sims = queries[start : start + _STRIP_ROWS] @ candidates.T
+        if groups > most:
+            # So many groups have a member at least this similar.
+            highest = sims[:, : depth * groups].reshape(len(sims), depth, groups).max(axis=1)
+            least = np.partition(highest, groups - most, axis=1)[:, groups - most] - np.float32(_MARGIN)
+            found = np.flatnonzero(sims >= least[:, None])
+        else:
+            found = np.arange(sims.size)
+        yield start + found // len(candidates), found % len(candidates)
+
+
+def _best_of(qid: np.ndarray, q: np.ndarray, cid: np.ndarray, c: np.ndarray, n: int) -> list[pd.DataFrame]:
+    """Every query's ``n`` most similar candidates with another id, ties by id."""
+    if not len(qid) or not len(cid):
+        return []
+    order = np.argsort(cid, kind="stable")
+    cid, c = cid[order], c[order]
+    most = n + int(np.unique(cid, return_counts=True)[1].max())
+    # Of equal vectors only the first few ids can be chosen.
+    same = pd.Series(pd.factorize(np.array([v.tobytes() for v in c], dtype=object))[0])
+    first = (same.groupby(same).cumcount() < most).to_numpy()
+    cid, c = cid[first], c[first]
+    best = []
+    for row, col in _close_pairs(q.astype(np.float32), c.astype(np.float32), most):
+        other = qid[row] != cid[col]
+        row, col = row[other], col[other]
+        pieces = [slice(i, i + _PIECE) for i in range(0, len(row), _PIECE)]
+        sims = np.concatenate([np.einsum("ij,ij->i", q[row[p]], c[col[p]]) for p in pieces] or [np.empty(0)])
+        order = np.lexsort((col, -sims, row))
+        row, col, sims = row[order], col[order], sims[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < n
+        best.append(pd.DataFrame({"vec_id": qid[row[kept]], "neighbour_id": cid[col[kept]], "similarity": sims[kept]}))
+    return best
+
+
+def _best_in_blocks(n: int):
+    def score(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        low, high = (k.as_py() for k in key)
+        ids, block = rows.column("vec_id").to_numpy(), rows.column("block").to_numpy()
+        units = rows.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        units /= rows.column("norm").to_numpy()[:, None]
+        sides = [(ids[at], units[at]) for at in ((block == b) & np.isfinite(units).all(axis=1) for b in (low, high))]
+        best = _best_of(*sides[0], *sides[1], n)
+        if low != high:
+            best += _best_of(*sides[1], *sides[0], n)
+        empty = pd.DataFrame({"vec_id": np.empty(0, np.int64), "neighbour_id": np.empty(0, np.int64), "similarity": np.empty(0)})
+        return pa.Table.from_pandas(pd.concat(best) if best else empty, preserve_index=False)
 
     return score
 
@@ -56,24 +93,20 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vec_col: str, n: int = 5
 
     Zero vectors have no similarity and are never chosen (nor do they get neighbours).
     """
-    total = vectors.count()
-    blocks = max(1, math.ceil(total / block_rows))
-    arr = F.transform(F.col(vec_col), lambda v: v.cast("double"))
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v * v))
-    unit = vectors.select(
-        F.col(id_col).alias("vec_id"),
-        F.transform(arr, lambda v: v / norm).alias("unit"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("block"),
-    ).where(norm > 0)
-    # Both sides must carry int keys: cogroup hashes the key values as they are typed.
-    others = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>")
-    queries = unit.select("vec_id", "unit", F.col("block").alias("qb"), F.explode(others).alias("cb"))
-    candidates = unit.select("vec_id", "unit", F.explode(others).alias("qb"), F.col("block").alias("cb"))
-    partial = (
-        queries.groupBy("qb", "cb")
-        .cogroup(candidates.groupBy("qb", "cb"))
-        .applyInPandas(_best_in_block(n), _PAIR_SCHEMA)
+    blocks = max(LEAST_BLOCKS, math.ceil(vectors.count() / block_rows))
+    norm = F.sqrt(F.aggregate(F.transform(F.col(vec_col), lambda v: v.cast("double")), F.lit(0.0), lambda acc, v: acc + v * v))
+    block, other = F.col("block"), F.col("other")
+    dealt = (
+        vectors.select(
+            F.col(id_col).cast("long").alias("vec_id"), F.col(vec_col).alias("vector"), norm.alias("norm"),
+            F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("block"),
+        )
+        .where(F.col("norm") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("vec_id", "vector", "norm", "block", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
+    pairs = dealt.repartition(blocks * (blocks + 1) // 2, "low", "high")
+    partial = pairs.groupBy("low", "high").applyInArrow(_best_in_blocks(n), _PAIR_SCHEMA)
     ranked = top_n_per_group(partial, ["vec_id"], [F.desc("similarity"), F.asc("neighbour_id")], n)
     return ranked.select("vec_id", F.col("rank").cast("int"), "neighbour_id", "similarity")
 
