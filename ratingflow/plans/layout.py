@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.materialize import write_table
-from ratingflow.session import scratch_path
+from ratingflow.session import checkpoint_root, scratch_path
 from ratingflow.sources.reviews import CORRECT, parse_review_lines
 from ratingflow.sources.tables import read_table
 
@@ -29,8 +29,12 @@ def review_partition_profile(spark: SparkSession, data_dir: str, n: int = 2) ->
 
     Merging moves no rows but may leave partitions uneven. Regrouping puts each product into
     one partition, at the price of a shuffle, and a product with most reviews fills its own.
+
+    Lines are read and parsed in their original partitions only. A checkpoint keeps these with
+    the product ids alone, so that merged partitions needn't read whole lines in a few tasks.
     """
-    lines = parse_review_lines(read_table(spark, data_dir, "review_lines").select("line"), fields=()).select("asin")
+    checkpoint_root(spark)
+    lines = parse_review_lines(read_table(spark, data_dir, "review_lines").select("line"), fields=()).select("asin").checkpoint()
     return (
         partition_profile(lines, "asin", "original")
         .unionByName(partition_profile(lines.coalesce(n), "asin", "coalesced"))

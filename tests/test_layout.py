@@ -51,6 +51,13 @@ def test_partition_profile(spark, folder, small_splits):
     assert set(rows["coalesced"]) <= sums
 
 
+def test_merged_partitions_do_not_read_lines_again(spark, folder, small_splits):
+    """Lines are read in the original partitions only, whatever the number of merged ones."""
+    profile = layout.review_partition_profile(spark, folder, n=1)
+    assert not profile.inputFiles()
+    assert {(r["layout"], r["row_count"]) for r in profile.collect() if r["layout"] != "original"} == {("coalesced", 12_000), ("by_asin", 12_000)}
+
+
 def test_sorted_archive(spark, folder, tmp_dir):
     archive = layout.review_sorted_archive(spark, folder, n=8, output_dir=tmp_dir)
     rows = archive.collect()
