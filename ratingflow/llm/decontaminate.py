@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,25 @@ from pyspark.sql.types import DataType
 
 from ratingflow.llm.batches import limit_text_batches
 
-WORD = re.compile(r"\w+")
+ODD_GAP = re.compile(r"[^\w\x00-\x7F]+")
+GAPS = bytes(c if c > 127 or re.match(r"\w", chr(c)) else 32 for c in range(256))
 SHINGLE = 5
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 4
 ITEMS_PER_INDEX = 50_000
 BATCH_WORDS = 50_000
+# Terms of a passage that can't reach this share of the threshold together are left out of the blocks' bounds.
+WEAK_SHARE = 0.25
+# Keys are flagged or summed up in an array over all possible keys if it takes no more memory than this.
+BYTES_PER_KEY = 64
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Runs of letters, digits and underscores, in lower case."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = ODD_GAP.sub(" ", text)
+    return text.encode().translate(GAPS).decode().split()
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -47,6 +57,25 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(own & there) / len(own) if own else 1.0
 
 
+def different(keys: np.ndarray, size: int) -> np.ndarray:
+    """The different keys, sorted. All are below ``size``."""
+    if size > BYTES_PER_KEY * len(keys):
+        return np.unique(keys)
+    seen = np.zeros(size, dtype=bool)
+    seen[keys] = True
+    return np.flatnonzero(seen)
+
+
+def sums_by(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys (below ``size``), sorted, and the sum of each one's values, which are positive."""
+    if 8 * size > BYTES_PER_KEY * len(keys):
+        found, at = np.unique(keys, return_inverse=True)
+        return found, np.bincount(at, values, minlength=len(found))
+    sums = np.bincount(keys, values)
+    found = np.flatnonzero(sums)
+    return found, sums[found]
+
+
 @dataclass
 class Postings:
     """For each term, the places it occurs in (sorted) and its score there."""
@@ -89,45 +118,50 @@ class BenchmarkIndex:
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
         score = rarity[term] * count * (SATURATION + 1) / (count + norm[place])
         score = score / np.bincount(place, score, minlength=len(documents))[place] if len(score) else score
+        # Terms are numbered by their highest score, so that a passage's sorted terms start with its weakest.
+        highest = np.zeros(size)
+        np.maximum.at(highest, term, score)
+        order = np.argsort(highest, kind="stable")
+        self.highest = highest[order]
+        number = np.empty(size, dtype=np.int64)
+        number[order] = np.arange(size)
+        self.vocabulary = dict(zip(self.vocabulary, number.tolist(), strict=True))
+        term = number[term]
         self.postings = Postings.of(term, place, score, size)
         blocks = -(-len(documents) // BLOCK_ITEMS)
         pair, pair_of = np.unique(term * max(1, blocks) + place // BLOCK_ITEMS, return_inverse=True)
         best = np.zeros(len(pair))
         np.maximum.at(best, pair_of, score)
         self.blocks = Postings.of(pair // max(1, blocks), pair % max(1, blocks), best, size)
-        self.highest = np.zeros(size)
-        np.maximum.at(self.highest, term, score)
         self.block_count = max(1, blocks)
         self.stride = int(lengths.max()) if len(lengths) else 1
 
     def retrieve(self, passage: np.ndarray, term: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage, item, score) of all items that score at least ``least``.
 
-        ``passage`` and ``term`` list each passage's different terms.
+        ``passage`` and ``term`` list each passage's different terms, both sorted.
         """
-        bound = np.bincount(passage, self.highest[term])
-        keep = bound[passage] >= least
-        passage, term = passage[keep], term[keep]
-        if not len(passage):
-            return passage, passage, np.array([])
-        # A passage's weakest terms together stay under the threshold: an item must have one of the others.
-        order = np.lexsort((self.highest[term], passage))
-        passage, term = passage[order], term[order]
-        total = np.cumsum(self.highest[term])
-        first = np.searchsorted(passage, passage)
-        running = total - total[first] + self.highest[term][first]
-        needed = running >= least
-        weak = np.bincount(passage, np.where(needed, 0, self.highest[term]), minlength=passage[-1] + 1)
+        highest = self.highest[term]
+        total = np.cumsum(highest)
+        starts = np.flatnonzero(np.diff(passage, prepend=-1))
+        lengths = np.diff(starts, append=len(passage))
+        running = total - np.repeat(total[starts] - highest[starts], lengths)
+        possible = np.repeat(running[starts + lengths - 1] >= least - 1e-9, lengths)
+        # A passage's weakest terms count in full for every block. The few they add leave room for close bounds.
+        needed = possible & (running >= least * WEAK_SHARE - 1e-9)
+        count = int(passage[-1]) + 1
+        weak = np.bincount(passage[~needed], highest[~needed], minlength=count)
         index, block, best = self.blocks.look_up(term[needed])
-        key, key_of = np.unique(passage[needed][index] * self.block_count + block, return_inverse=True)
-        key = key[np.bincount(key_of, best) + weak[key // self.block_count] >= least - 1e-9]
+        key, bound = sums_by(passage[needed][index] * self.block_count + block, best, count * self.block_count)
+        key = key[bound + weak[key // self.block_count] >= least - 1e-9]
         # Only items of the blocks left are scored.
-        keep = np.isin(passage, key // self.block_count)
+        left = np.zeros(count, dtype=bool)
+        left[key // self.block_count] = True
+        keep = left[passage]
         passage, term = passage[keep], term[keep]
         index, item, score = self.postings.look_up(term)
         keep = np.isin(passage[index] * self.block_count + item // BLOCK_ITEMS, key)
-        pair, pair_of = np.unique(passage[index][keep] * len(self.items) + item[keep], return_inverse=True)
-        score = np.bincount(pair_of, score[keep])
+        pair, score = sums_by(passage[index][keep] * len(self.items) + item[keep], score[keep], count * len(self.items))
         keep = score >= least
         return pair[keep] // len(self.items), pair[keep] % len(self.items), score[keep]
 
@@ -136,7 +170,7 @@ class BenchmarkIndex:
         found: list[dict] = [{} for _ in texts]
         if not texts or not self.vocabulary:
             return [[] for _ in texts]
-        known = [np.fromiter((self.vocabulary.get(w, -1) for w in words), dtype=np.int64, count=len(words)) for words in texts]
+        known = [np.fromiter(map(self.vocabulary.get, words, repeat(-1)), dtype=np.int64, count=len(words)) for words in texts]
         # Passages are twice as long as the longest item and start half a passage apart, so one of them holds any item whole.
         counts = [len(words) // self.stride + 1 for words in texts]
         offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -145,7 +179,7 @@ class BenchmarkIndex:
         first = np.concatenate([np.arange(len(k)) < self.stride for k in known])
         seen = term >= 0
         both = np.concatenate([half[seen] * len(self.vocabulary) + term[seen], (half[seen & ~first] - 1) * len(self.vocabulary) + term[seen & ~first]])
-        pairs = np.unique(both)
+        pairs = different(both, int(offsets[-1]) * len(self.vocabulary))
         if not len(pairs):
             return [[] for _ in texts]
         passages, items, scores = self.retrieve(pairs // len(self.vocabulary), pairs % len(self.vocabulary), least_score)
