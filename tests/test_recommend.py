@@ -122,3 +122,15 @@ def test_unrated_films_fill_up_the_candidates(spark, tmp_dir):
     )
     got = recommend.rec_unrated_candidates(spark, tmp_dir, k=3)
     assert sorted(map(tuple, got.collect())) == [(9, 1), (9, 2)]
+
+
+def test_tuned_factors_stay_the_same_in_few_film_blocks(spark):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(1, 31) for m in range(1, 25) if (u + m) % 3]
+    train = recommend.als_input(spark.createDataFrame(rows, DDL)).cache()
+    model, _ = recommend.tune_als(train, ranks=(2,), regs=(0.1,), folds=2)
+    assert model.itemFactors.rdd.getNumPartitions() == recommend.FILM_BLOCKS == 2
+    plain = recommend._als(rank=2, reg=0.1).fit(train)
+    want = {r["id"]: r["features"] for r in plain.userFactors.collect()}
+    got = {r["id"]: r["features"] for r in model.userFactors.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[u] == pytest.approx(want[u], abs=1e-3) for u in want)
